@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rdfloom.sources.ntriples import REJECTED, parse_lines, triples_of
+from rdfloom.sources.ntriples import LINE_RE, REJECTED, parse_lines, triples_of
 from rdfloom.sources.store import fingerprint, saved_parquet, workspace
 
 _work_dirs: dict[tuple[str, str, tuple[str, ...]], str] = {}
@@ -81,3 +81,42 @@ def schema_triples(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, base + "/schema_triples",
         lambda: triples_of(parse_lines(table(spark, data_dir, "schema_lines"))).coalesce(1),
     )
+
+
+def _bracket_sql(x: str) -> str:
+    return f"CASE WHEN starts_with({x}, 'http') THEN '<' || {x} || '>' ELSE {x} END"
+
+
+# The N-Triples line rule in RE2 syntax (no possessive quantifiers), for SQL
+# engines such as DuckDB; the same grammar as ``sources.ntriples.LINE_RE``.
+LINE_RE_RE2 = LINE_RE.replace("*+", "*").replace("++", "+")
+
+
+def _parsed_lines_sql(table_name: str, extra_cols: str) -> str:
+    return f"""_clean_{table_name} AS (
+  SELECT {extra_cols}, line,
+         trim(regexp_replace(line, '\\r\\z', ''), ' ' || chr(9)) AS c
+  FROM {table_name}
+), _parsed_{table_name} AS (
+  SELECT *,
+    CASE WHEN c = '' OR starts_with(c, '#') THEN 'skipped'
+         WHEN regexp_matches(c, '{LINE_RE_RE2}') THEN 'valid'
+         ELSE 'rejected' END AS status,
+    {_bracket_sql(f"regexp_extract(c, '{LINE_RE_RE2}', 1)")} AS s,
+    {_bracket_sql(f"regexp_extract(c, '{LINE_RE_RE2}', 2)")} AS p,
+    {_bracket_sql(f"regexp_extract(c, '{LINE_RE_RE2}', 3)")} AS o
+  FROM _clean_{table_name}
+)"""
+
+
+# SQL common table expressions over the raw tables: ``parsed_lines`` (every
+# nt_lines row with its status and terms), ``T`` (the instance triple set) and
+# ``S`` (the ontology triple set).  Reference queries for tests start with it.
+TRIPLES_SQL = (
+    "WITH "
+    + _parsed_lines_sql("nt_lines", "file, line_no, ingested_at")
+    + ",\nparsed_lines AS (SELECT * FROM _parsed_nt_lines),\n"
+    + "T AS (SELECT DISTINCT s, p, o FROM _parsed_nt_lines WHERE status = 'valid'),\n"
+    + _parsed_lines_sql("schema_lines", "line_no")
+    + ",\nS AS (SELECT DISTINCT s, p, o FROM _parsed_schema_lines WHERE status = 'valid')\n"
+)
