@@ -33,10 +33,9 @@ def match_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(frames, spark, BINDINGS_SCHEMA)
 
 
-def solution_counts(spark: SparkSession, data_dir: str, answers: DataFrame) -> DataFrame:
-    """Number of answer rows per workload query, 0 for queries without any."""
+def solution_counts(spark: SparkSession, data_dir: str, counts: DataFrame) -> DataFrame:
+    """``(query_id, n)`` counts extended to every workload query, 0 where missing."""
     ids = workload_rows(spark, data_dir).select("query_id").distinct()
-    counts = answers.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"))
     return ids.join(counts, "query_id", "left").select(
         "query_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_solutions")
     )
@@ -49,8 +48,4 @@ def count_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     for q in workload(spark, data_dir):
         df, _ = match(triples, q.patterns, q.select)
         frames.append(df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(q.query_id).alias("query_id"), "n"))
-    counts = union_all(frames, spark, "query_id string, n bigint")
-    ids = workload_rows(spark, data_dir).select("query_id").distinct()
-    return ids.join(counts, "query_id", "left").select(
-        "query_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_solutions")
-    )
+    return solution_counts(spark, data_dir, union_all(frames, spark, "query_id string, n bigint"))
