@@ -175,9 +175,7 @@ def assign_classes(dep: DataFrame, paths: DataFrame, centroids: DataFrame, load:
     cents = centroids.select(F.col("class").alias("centroid"), (F.col("rank") - 1).cast("int").alias("cluster"))
     loads = load.select("class", F.col("load").cast("double").alias("load"))
     # Classes on the path from each centroid to each vertex (the vertex included).
-    path_classes = paths.select(
-        "centroid", F.col("node").alias("class"), F.explode("path.dst").alias("member")
-    ).join(cents, "centroid")
+    path_classes = paths.select("centroid", F.col("node").alias("class"), F.explode("path.dst").alias("member"))
     prefs = dep.join(cents, "centroid").withColumn(
         "choice",
         F.row_number().over(Window.partitionBy("class").orderBy(F.desc("dependence"), F.asc("centroid"))),
