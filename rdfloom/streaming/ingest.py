@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rdfloom.functions.terms import RDF_TYPE, predicate_key
 from rdfloom.operators import layout as lay
-from rdfloom.plans.inputs import rejected_lines, table, table_path, work_dir
+from rdfloom.plans.inputs import TRIPLES_SQL, rejected_lines, table, table_path, work_dir
 from rdfloom.sources.layout import read_layout, write_layout
 from rdfloom.sources.ntriples import VALID, parse_lines
 from rdfloom.sources.store import completed_attempt, run_stage, saved_parquet
@@ -166,8 +166,8 @@ def incremental_layout_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     if changed.isEmpty():
         return previous.select(*keys)
     rows = current.join(changed, ["cluster", "p_key"], "left_semi").drop("p_key")
-    run_stage(spark, f"{base}/v{version}", lambda f: write_layout(rows, f))
     saved_parquet(spark, f"{base}/manifest-v{version}", lambda: changed.coalesce(1))
+    run_stage(spark, f"{base}/v{version}", lambda f: write_layout(rows, f))
     return layout_view(spark, base, version + 1).select(*keys)
 
 
@@ -199,3 +199,14 @@ def layout_view(spark: SparkSession, base: str, n_versions: int) -> DataFrame:
         owner = owner.unionByName(f)
     newest = owner.groupBy("cluster", "p_key").agg(F.max("version").alias("version"))
     return allv.join(newest, ["cluster", "p_key", "version"], "left_semi").drop("version")
+
+
+STREAM_LOAD_TRIPLES_SQL = TRIPLES_SQL + "SELECT s, p, o FROM T"
+
+STREAM_CLASS_SIZES_SQL = TRIPLES_SQL + """
+SELECT o AS class, count(DISTINCT s) AS n_entities FROM T
+WHERE p = '<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>' GROUP BY o"""
+
+LATEST_DELIVERY_TRIPLES_SQL = TRIPLES_SQL + """
+SELECT DISTINCT s, p, o FROM parsed_lines l
+WHERE status = 'valid' AND ingested_at = (SELECT max(ingested_at) FROM nt_lines n WHERE n.file = l.file)"""
