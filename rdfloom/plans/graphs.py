@@ -10,9 +10,9 @@ from rdfloom.plans.inputs import TRIPLES_SQL, instance_triples, schema_triples,
 from rdfloom.sources.store import saved_parquet
 
 _TYPE = "'<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>'"
-_LINKS_SQL = f"L AS (SELECT s AS src, p, o AS dst FROM T WHERE p <> {_TYPE} AND NOT starts_with(o, '\"')),\n" \
+_LINK_VIEWS = f"L AS (SELECT s AS src, p, o AS dst FROM T WHERE p <> {_TYPE} AND NOT starts_with(o, '\"')),\n" \
              f"TY AS (SELECT DISTINCT s AS term, o AS class FROM T WHERE p = {_TYPE})\n"
-GRAPH_SQL = TRIPLES_SQL + ", " + _LINKS_SQL
+GRAPH_SQL = TRIPLES_SQL + ", " + _LINK_VIEWS
 
 
 def build_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def encode_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.encode_links(triples, graph.term_dictionary(graph.vertices(triples)))
 
 
-ENCODE_LINKS_SQL = GRAPH_SQL + """, V AS (SELECT s AS term FROM T UNION SELECT dst FROM L),
+ENCODE_LINK_VIEWS = GRAPH_SQL + """, V AS (SELECT s AS term FROM T UNION SELECT dst FROM L),
 D AS (SELECT term, (row_number() OVER (ORDER BY term) - 1)::BIGINT AS id FROM V)
 SELECT a.id AS src_id, b.id AS dst_id, L.p FROM L JOIN D a ON a.term = L.src JOIN D b ON b.term = L.dst"""
 
@@ -95,7 +95,7 @@ def typed_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.typed_links(instance_triples(spark, data_dir))
 
 
-TYPED_LINKS_SQL = GRAPH_SQL + """, C AS (SELECT term, list_sort(list(class)) AS types FROM TY GROUP BY term)
+TYPED_LINK_VIEWS = GRAPH_SQL + """, C AS (SELECT term, list_sort(list(class)) AS types FROM TY GROUP BY term)
 SELECT L.src, L.p, L.dst, coalesce(a.types, []::VARCHAR[]) AS src_types, coalesce(b.types, []::VARCHAR[]) AS dst_types
 FROM L LEFT JOIN C a ON a.term = L.src LEFT JOIN C b ON b.term = L.dst"""
 
