@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rdfloom.functions.terms import normalize_term
-from rdfloom.plans.inputs import table
+from rdfloom.plans.inputs import table, work_dir
 
 PREFIXED_NAME_RE = r"(?s)^([A-Za-z0-9_\-]+):(.*)\z"
 
@@ -122,12 +122,22 @@ class Query:
     select: tuple[str, ...] | None
 
 
+_definitions: dict[str, list[Query]] = {}
+
+
 def workload(spark: SparkSession, data_dir: str) -> list[Query]:
     """The workload's query definitions, read to the driver to build their plans.
 
     These are query texts (a few rows per query), not data; all matching runs
-    in Spark.
+    in Spark.  Definitions are kept per input fingerprint for the process.
     """
+    key = work_dir(spark, data_dir, "bgp_patterns", "prefixes")
+    if key not in _definitions:
+        _definitions[key] = _read_workload(spark, data_dir)
+    return _definitions[key]
+
+
+def _read_workload(spark: SparkSession, data_dir: str) -> list[Query]:
     rows = expanded_patterns(spark, data_dir).orderBy("query_id", "pattern_no").collect()
     queries: dict[str, list] = {}
     selects: dict[str, tuple[str, ...] | None] = {}
