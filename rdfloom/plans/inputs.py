@@ -7,7 +7,7 @@ as lines), ``bgp_patterns`` (the query workload), ``prefixes`` and
 
 The instance triple set T is parsed once per input and saved; every job then
 reads the saved table, so filters on predicate and object reach the Parquet
-reader and skip row groups (the files are sorted by ``p``, ``o``, ``s``).
+reader and skip files (each file holds a narrow range of ``p``, ``o``).
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rdfloom.sources.ntriples import LINE_RE, REJECTED, parse_lines, triples_of
-from rdfloom.sources.store import fingerprint, saved_parquet, workspace
+from rdfloom.sources.ntriples import LINE_RE, REJECTED, VALID, parse_lines, triples_of
+from rdfloom.sources.store import fingerprint, run_stage, saved_parquet, workspace
 
 _work_dirs: dict[tuple[str, str, tuple[str, ...]], str] = {}
 
@@ -39,11 +39,6 @@ def work_dir(spark: SparkSession, data_dir: str, *names: str) -> str:
     return _work_dirs[key]
 
 
-def sorted_triples(df: DataFrame) -> DataFrame:
-    """Cluster each output file by predicate, then object, for row-group skipping."""
-    return df.sortWithinPartitions("p", "o", "s")
-
-
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Rejected rows, one per (file, line_no, ingested_at); repeated copies once."""
     return (
@@ -53,25 +48,62 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def instance_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct instance triples T (columns s, p, o), saved on first use.
+def load_outputs(parsed: DataFrame) -> DataFrame:
+    """The triple set and the quarantine as one table with a ``kind`` column.
 
-    The load also writes its quarantine of rejected lines next to T.
+    Triples (``kind = 'triple'``) keep s, p, o; rejected lines (``kind =
+    'rejected'``) keep their provenance.  Both are deduplicated in the same
+    shuffle: rows are range-partitioned on (kind, p, o, s) and duplicates
+    dropped inside each range, so each output file covers a narrow range of
+    predicates and objects and a pattern's filter skips most files.  The
+    number of ranges follows the shuffle settings; adaptive execution merges
+    ranges that turn out small.
     """
+    prov = ["file", "line_no", "ingested_at", "line"]
+    triples = parsed.where(F.col("status") == VALID).select(
+        F.lit("triple").alias("kind"), "s", "p", "o", *[F.lit(None).cast(parsed.schema[c].dataType).alias(c) for c in prov]
+    )
+    rejected = parsed.where(F.col("status") == REJECTED).select(
+        F.lit("rejected").alias("kind"), *[F.lit(None).cast("string").alias(c) for c in ("s", "p", "o")], *prov
+    )
+    keys = ["kind", "p", "o", "s", "file", "line_no", "ingested_at"]
+    return (
+        triples.unionByName(rejected)
+        .repartitionByRange("kind", "p", "o", "s", "file", "line_no", "ingested_at")
+        .dropDuplicates(keys)
+        .sortWithinPartitions("kind", "p", "o", "s")
+    )
+
+
+def _load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved output of the instance load (triples and quarantine), written once."""
     base = work_dir(spark, data_dir, "nt_lines")
 
-    def parsed() -> DataFrame:
-        return parse_lines(table(spark, data_dir, "nt_lines"))
+    def write(folder: str) -> None:
+        lines = table(spark, data_dir, "nt_lines")
+        load_outputs(parse_lines(spread(lines))).write.partitionBy("kind").parquet(folder)
 
-    saved_parquet(spark, base + "/rejected", lambda: rejected_lines(parsed()))
-    return saved_parquet(spark, base + "/triples", lambda: triples_of(parsed()), prepare=sorted_triples)
+    return spark.read.parquet(run_stage(spark, base + "/load", write))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer partitions than cores.
+
+    A large input has many more splits than cores and is left as it is; a
+    small file stored as a single row group would otherwise parse in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def instance_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct instance triples T (columns s, p, o), saved on first use."""
+    return _load(spark, data_dir).where(F.col("kind") == "triple").select("s", "p", "o")
 
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected instance lines with file, line number and arrival time."""
-    instance_triples(spark, data_dir)
-    base = work_dir(spark, data_dir, "nt_lines")
-    return saved_parquet(spark, base + "/rejected", lambda: rejected_lines(parse_lines(table(spark, data_dir, "nt_lines"))))
+    return _load(spark, data_dir).where(F.col("kind") == "rejected").select("file", "line_no", "ingested_at", "line")
 
 
 def schema_triples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ from rdfloom.operators import layout as lay
 from rdfloom.operators.matching import match
 from rdfloom.plans.inputs import TRIPLES_SQL, instance_triples, table, work_dir
 from rdfloom.plans.patterns import expanded_patterns, workload
-from rdfloom.plans.workload import BINDINGS_SCHEMA, query_bindings, solution_counts, union_all
-from rdfloom.sources.layout import read_layout, scan_layout, write_layout
+from rdfloom.plans.workload import BINDINGS_SCHEMA, plan_all, query_bindings, query_count, solution_counts, union_all
+from rdfloom.sources.layout import read_layout, scan_layout, slice_of, write_layout
 from rdfloom.sources.store import run_stage, saved_parquet
 from rdfloom.sources.tables import export_csv
 
@@ -160,12 +160,16 @@ def routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pats = expanded_patterns(spark, data_dir).select("query_id", "pattern_no", "s", "p", "o")
     sz = sizes(spark, data_dir)
-    ents = lay.locate_entities(instance_triples(spark, data_dir), index_pairs(spark, data_dir), sz)
-    classes = lay.locate_classes(index_pairs(spark, data_dir), sz)
-
     consts = pats.select("query_id", "pattern_no", F.explode(F.array("s", "o")).alias("term")).where(
         ~is_variable("term") & ~is_literal("term")
     )
+    # Only the entities named by the workload need locating: narrow the type
+    # triples to them before grouping.
+    named = consts.select(F.col("term").alias("s")).distinct()
+    typed = instance_triples(spark, data_dir).join(named, "s", "left_semi")
+    ents = lay.locate_entities(typed, index_pairs(spark, data_dir), sz)
+    classes = lay.locate_classes(index_pairs(spark, data_dir), sz)
+
     by_entity = consts.join(ents, "term").select("query_id", "pattern_no", "cluster")
     typed = pats.where((F.col("p") == F.lit(RDF_TYPE)) & is_variable("s") & ~is_variable("o")).select(
         "query_id", F.col("s").alias("var"), F.col("o").alias("class")
@@ -188,35 +192,36 @@ def routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def translate_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route every pattern of every workload query to its cluster slice; saves one plan per query."""
-    return _save_routes(spark, data_dir, routes(spark, data_dir))
-
-
-def _save_routes(spark: SparkSession, data_dir: str, plan: DataFrame) -> DataFrame:
     base = work_dir(spark, data_dir, "nt_lines", INDEX_TABLE, "bgp_patterns", "prefixes") + "/routing"
 
     def write(folder: str) -> None:
-        plan.write.partitionBy("query_id").parquet(folder)
+        routes(spark, data_dir).write.partitionBy("query_id").parquet(folder)
 
     folder = run_stage(spark, base, write)
     return spark.read.parquet(folder).select("query_id", F.col("pattern_no").cast("int"), "cluster", "p")
 
 
+_scans: dict[tuple[str, str], dict[str, list[DataFrame]]] = {}
+
+
 def routed_scans(spark: SparkSession, data_dir: str, path: str) -> dict[str, list[DataFrame]]:
     """Per query, one scan per pattern reading only its routed slice.
 
     The routing plan is a handful of numbers per query, read to the driver to
     build scans whose folder filters Spark can prune on.
     """
+    key = (path, work_dir(spark, data_dir, "bgp_patterns", "prefixes"))
+    if key in _scans:
+        return _scans[key]
     plan = {}
     for r in translate_queries(spark, data_dir).collect():
         plan[(r["query_id"], r["pattern_no"])] = (r["cluster"], r["p"])
     scans: dict[str, list[DataFrame]] = {}
-    rows = expanded_patterns(spark, data_dir).select("query_id", "pattern_no").orderBy("query_id", "pattern_no").collect()
-    for r in rows:
-        cluster, pred = plan[(r["query_id"], r["pattern_no"])]
-        scans.setdefault(r["query_id"], []).append(
-            scan_layout(spark, path, cluster, pred).select("s", "p", "o")
-        )
+    base = read_layout(spark, path)
+    for r in sorted(plan):
+        cluster, pred = plan[r]
+        scans.setdefault(r[0], []).append(slice_of(base, cluster, pred).select("s", "p", "o"))
+    _scans[key] = scans
     return scans
 
 
@@ -224,7 +229,7 @@ def layout_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workload answers from the written layout, each pattern reading its routed slice."""
     path = layout_path(spark, data_dir)
     scans = routed_scans(spark, data_dir, path)
-    frames = [query_bindings(None, q, scans=scans[q.query_id]) for q in workload(spark, data_dir)]
+    frames = plan_all(lambda q: query_bindings(None, q, scans=scans[q.query_id]), workload(spark, data_dir))
     return union_all(frames, spark, BINDINGS_SCHEMA)
 
 
@@ -237,10 +242,7 @@ def run_query_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warm run of the workload over the layout: solutions per query, appended to a run log."""
     path = layout_path(spark, data_dir)
     scans = routed_scans(spark, data_dir, path)
-    frames = []
-    for q in workload(spark, data_dir):
-        df, _ = match(None, q.patterns, q.select, scans=scans[q.query_id])
-        frames.append(df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(q.query_id).alias("query_id"), "n"))
+    frames = plan_all(lambda q: query_count(None, q, scans=scans[q.query_id]), workload(spark, data_dir))
     counts = union_all(frames, spark, "query_id string, n bigint")
     result = solution_counts(spark, data_dir, counts).checkpoint(eager=True)
     log = work_dir(spark, data_dir, "nt_lines", INDEX_TABLE, "bgp_patterns", "prefixes") + "/workload_runs"
@@ -255,9 +257,11 @@ def cold_query_export(spark: SparkSession, data_dir: str) -> DataFrame:
     scans = routed_scans(spark, data_dir, path)
     base = work_dir(spark, data_dir, "nt_lines", INDEX_TABLE, "bgp_patterns", "prefixes") + "/exports"
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    frames = []
-    for q in workload(spark, data_dir):
+
+    def export(q):
         df, variables = match(None, q.patterns, q.select, scans=scans[q.query_id])
         export_csv(df, variables, f"{base}/{stamp}/{q.query_id}")
-        frames.append(query_bindings(None, q, scans=scans[q.query_id]))
+        return query_bindings(None, q, scans=scans[q.query_id])
+
+    frames = plan_all(export, workload(spark, data_dir))
     return union_all(frames, spark, BINDINGS_SCHEMA)

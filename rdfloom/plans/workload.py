@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,19 @@ from rdfloom.plans.inputs import instance_triples
 from rdfloom.plans.patterns import Query, workload, workload_rows
 
 BINDINGS_SCHEMA = "query_id string, bindings map<string,string>"
+# Query plans built at the same time.  Building a plan is many small calls
+# into the JVM; the queries of a workload are independent, so their plans are
+# built concurrently.  Execution is unaffected: the union runs as one job.
+PLAN_THREADS = 8
+
+
+def plan_all(build: Callable, items: Iterable) -> list[DataFrame]:
+    """``[build(item) for item in items]``, built by several threads."""
+    items = list(items)
+    if len(items) <= 1:
+        return [build(i) for i in items]
+    with ThreadPoolExecutor(max_workers=PLAN_THREADS) as pool:
+        return list(pool.map(build, items))
 
 
 def query_bindings(triples: DataFrame, query: Query, scans=None) -> DataFrame:
@@ -23,13 +38,19 @@ def query_bindings(triples: DataFrame, query: Query, scans=None) -> DataFrame:
 def union_all(frames: list[DataFrame], spark: SparkSession, schema: str) -> DataFrame:
     if not frames:
         return spark.createDataFrame([], schema)
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    return reduce(lambda a, b: a.union(b), frames)
+
+
+def query_count(triples: DataFrame | None, query: Query, scans=None) -> DataFrame:
+    """``(query_id, n)``: the number of solution rows of one query."""
+    df, _ = match(triples, query.patterns, query.select, scans=scans)
+    return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(query.query_id).alias("query_id"), "n")
 
 
 def match_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every workload query answered over the whole triple set, one row per solution."""
     triples = instance_triples(spark, data_dir)
-    frames = [query_bindings(triples, q) for q in workload(spark, data_dir)]
+    frames = plan_all(lambda q: query_bindings(triples, q), workload(spark, data_dir))
     return union_all(frames, spark, BINDINGS_SCHEMA)
 
 
@@ -44,8 +65,5 @@ def solution_counts(spark: SparkSession, data_dir: str, counts: DataFrame) -> Da
 def count_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of solutions of each workload query (repeats from projection included)."""
     triples = instance_triples(spark, data_dir)
-    frames = []
-    for q in workload(spark, data_dir):
-        df, _ = match(triples, q.patterns, q.select)
-        frames.append(df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(q.query_id).alias("query_id"), "n"))
+    frames = plan_all(lambda q: query_count(triples, q), workload(spark, data_dir))
     return solution_counts(spark, data_dir, union_all(frames, spark, "query_id string, n bigint"))

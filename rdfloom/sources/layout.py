@@ -41,14 +41,16 @@ def read_layout(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LAYOUT_SCHEMA).parquet(path)
 
 
-def scan_layout(spark: SparkSession, path: str, cluster: int | None = None, predicate: str | None = None,
-                primary_only: bool = False) -> DataFrame:
-    """Rows of one slice: a cluster (or the primary copies of all) and optionally one predicate.
+def slice_of(layout: DataFrame, cluster: int | None = None, predicate: str | None = None,
+             primary_only: bool = False) -> DataFrame:
+    """Rows of one slice of a layout read with ``read_layout``.
 
-    The filters on ``cluster`` and ``p_key`` prune folders; the filter on
-    ``p`` keeps the slice exact.
+    A cluster (or, without one, the primary copies of all clusters),
+    optionally narrowed to one predicate.  The filters on ``cluster`` and
+    ``p_key`` prune folders; the filter on ``p`` keeps the slice exact.
+    Deriving every slice from one layout DataFrame lists the folders once.
     """
-    df = read_layout(spark, path)
+    df = layout
     if cluster is not None:
         df = df.where(F.col("cluster") == F.lit(cluster))
     if primary_only or cluster is None:
@@ -56,3 +58,9 @@ def scan_layout(spark: SparkSession, path: str, cluster: int | None = None, pred
     if predicate is not None:
         df = df.where((F.col("p_key") == predicate_key(F.lit(predicate))) & (F.col("p") == F.lit(predicate)))
     return df
+
+
+def scan_layout(spark: SparkSession, path: str, cluster: int | None = None, predicate: str | None = None,
+                primary_only: bool = False) -> DataFrame:
+    """Rows of one cluster-and-predicate slice of the layout under ``path``."""
+    return slice_of(read_layout(spark, path), cluster, predicate, primary_only)

@@ -43,9 +43,14 @@ LINE_RE = (
 SKIPPED, REJECTED, VALID = "skipped", "rejected", "valid"
 
 
+# Prefix marking a line the pattern matched; no valid line can start with it.
+_MATCHED = "\u0001"
+
+
 def clean_line(c: Column) -> Column:
     """Drop one trailing CR, then trim spaces and tabs."""
-    return F.btrim(F.regexp_replace(c, r"\r\z", ""), F.lit(" \t"))
+    no_cr = F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
+    return F.btrim(no_cr, F.lit(" \t"))
 
 
 def parse_lines(lines: DataFrame, col: str = "line") -> DataFrame:
@@ -54,24 +59,25 @@ def parse_lines(lines: DataFrame, col: str = "line") -> DataFrame:
     ``status`` is ``skipped`` (blank or comment), ``valid`` or ``rejected``.
     The input keeps all its columns, so callers can quarantine rejected lines
     with their provenance.
+
+    The line pattern runs once per line: a matching line is rewritten to a
+    marker followed by its three terms joined by single spaces.  Subject and
+    predicate never contain a space, so splitting at the first two spaces
+    recovers the terms, and the object keeps any spaces of a literal.
     """
     cleaned = F.col("_clean")
     skipped = (cleaned == "") | cleaned.startswith("#")
     out = lines.withColumn("_clean", clean_line(F.col(col))).withColumn(
-        "_s", F.when(~skipped, F.regexp_extract(cleaned, LINE_RE, 1))
+        "_packed", F.when(~skipped, F.regexp_replace(cleaned, LINE_RE, _MATCHED + "$1 $2 $3"))
     )
-    status = (
-        F.when(skipped, F.lit(SKIPPED))
-        .when(F.col("_s") != "", F.lit(VALID))
-        .otherwise(F.lit(REJECTED))
+    matched = F.col("_packed").startswith(_MATCHED) & ~cleaned.startswith(_MATCHED)
+    status = F.when(skipped, F.lit(SKIPPED)).when(matched, F.lit(VALID)).otherwise(F.lit(REJECTED))
+    out = out.withColumn("status", status).withColumn(
+        "_terms", F.when(F.col("status") == VALID, F.split(F.col("_packed").substr(F.lit(2), F.length("_packed")), " ", 3))
     )
-    out = out.withColumn("status", status)
-    valid = F.col("status") == VALID
-    out = out.withColumn("s", F.when(valid, bracket_bare_iri(F.col("_s"))))
-    for i, name in ((2, "p"), (3, "o")):
-        term = bracket_bare_iri(F.regexp_extract(cleaned, LINE_RE, i))
-        out = out.withColumn(name, F.when(valid, term))
-    return out.drop("_clean", "_s")
+    for i, name in enumerate(("s", "p", "o")):
+        out = out.withColumn(name, bracket_bare_iri(F.col("_terms").getItem(i)))
+    return out.drop("_clean", "_packed", "_terms")
 
 
 def triples_of(parsed: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ deleted or overwritten: the next attempt writes to a fresh sibling
 Derived tables of an input are kept under the session's checkpoint folder
 (``spark.checkpoint.dir``), which on a cluster names shared storage.  When it
 is unset, a folder under the SQL warehouse is used and registered as the
-checkpoint folder, so that iterative jobs can cut their lineage too.
+checkpoint folder, so that iterative jobs can cut their lineage too.  The
+session setting ``rdfloom.namespace`` keeps the tables of one run apart.
 """
 
 from __future__ import annotations
@@ -21,6 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 _MAX_ATTEMPTS = 50
+# Version of the saved-table formats; bumped when a stage's meaning changes so
+# that tables written by an older release are not reused.
+FORMAT_VERSION = "v1"
+# Optional session setting that keeps one run's saved tables apart from others.
+NAMESPACE_CONF = "rdfloom.namespace"
 
 
 def workspace(spark: SparkSession) -> str:
@@ -33,7 +39,9 @@ def workspace(spark: SparkSession) -> str:
         root = warehouse.rstrip("/") + "/_rdfloom_work"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/checkpoints")
-    return root.rstrip("/") + "/rdfloom"
+    namespace = spark.conf.get(NAMESPACE_CONF, None)
+    base = root.rstrip("/") + f"/rdfloom-{FORMAT_VERSION}"
+    return f"{base}/{namespace}" if namespace else base
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

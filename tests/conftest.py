@@ -18,6 +18,7 @@ def spark():
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = local_session(cores=4, shuffle_partitions=8, checkpoint_dir=folder + "/checkpoints",
                             app_name="rdfloom-tests")
+    session.conf.set("rdfloom.namespace", "tests-" + os.path.basename(folder))
     yield session
     session.stop()
 
