@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rdfloom.functions.terms import is_literal
+from rdfloom.functions.terms import RDF_TYPE, is_literal
 from rdfloom.operators.graph import entity_type_index
 
 EMPTY_INTS = "array<int>"
@@ -56,9 +56,19 @@ def place_triples(triples: DataFrame, index: DataFrame, k: int) -> DataFrame:
     obj = ec.select(F.col("term").alias("o"), F.col("clusters").alias("c_o"))
     empty = F.array().cast(EMPTY_INTS)
     with_s = triples.join(subj, "s", "left")
-    literal = is_literal("o")
-    with_o = with_s.where(~literal).join(obj, "o", "left").unionByName(
-        with_s.where(literal).withColumn("c_o", F.lit(None).cast(EMPTY_INTS))
+    is_type = F.col("p") == F.lit(RDF_TYPE)
+    literal = ~is_type & is_literal("o")
+    # The object of a type triple is a class: a few very hot keys (a third of
+    # all rows may name one class).  Their lookup table holds only classes
+    # that are themselves typed, one row per class, which adaptive execution
+    # broadcasts when it is small; links keep the general join, whose hub
+    # objects adaptive execution splits.
+    class_terms = triples.where(is_type).select(F.col("o").alias("term")).distinct()
+    obj_classes = obj.join(class_terms.withColumnRenamed("term", "o"), "o", "left_semi")
+    with_o = (
+        with_s.where(is_type).join(obj_classes, "o", "left")
+        .unionByName(with_s.where(~is_type & ~literal).join(obj, "o", "left"))
+        .unionByName(with_s.where(literal).withColumn("c_o", F.lit(None).cast(EMPTY_INTS)))
     )
     placed = (
         with_o
@@ -87,10 +97,14 @@ def entity_predicate_index(placed: DataFrame, triples: DataFrame) -> DataFrame:
     """``(cluster, term, role, p)`` for typed terms and classes of the placed rows."""
     types = entity_type_index(triples)
     qualifying = types.select("term").unionByName(types.select(F.col("class").alias("term"))).distinct()
-    rows = placed.select("cluster", F.col("s").alias("term"), F.lit("s").alias("role"), "p").unionByName(
-        placed.select("cluster", F.col("o").alias("term"), F.lit("o").alias("role"), "p")
-    )
-    return rows.join(qualifying, "term", "left_semi").distinct().select("cluster", "term", "role", "p")
+    is_type = F.col("p") == F.lit(RDF_TYPE)
+    subjects = placed.select("cluster", F.col("s").alias("term"), F.lit("s").alias("role"), "p")
+    # Objects of type triples are classes and qualify without a lookup; this
+    # keeps the hottest keys (big classes) out of the join.
+    class_objects = placed.where(is_type).select("cluster", F.col("o").alias("term"), F.lit("o").alias("role"), "p")
+    other_objects = placed.where(~is_type).select("cluster", F.col("o").alias("term"), F.lit("o").alias("role"), "p")
+    looked_up = subjects.unionByName(other_objects).join(qualifying, "term", "left_semi")
+    return looked_up.unionByName(class_objects).distinct().select("cluster", "term", "role", "p")
 
 
 def _smallest(candidates: DataFrame, key: str, sizes: DataFrame) -> DataFrame:

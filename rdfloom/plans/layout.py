@@ -265,3 +265,29 @@ def cold_query_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
     frames = plan_all(export, workload(spark, data_dir))
     return union_all(frames, spark, BINDINGS_SCHEMA)
+
+
+_PLACED_FINAL = (
+    "SELECT s, p, o, cluster::INT AS cluster, cluster = min(cluster) OVER (PARTITION BY s, p, o) AS is_primary FROM ALLC"
+)
+
+ENTITY_PREDICATE_INDEX_SQL = PLACE_TRIPLES_SQL.replace(_PLACED_FINAL, """
+SELECT DISTINCT cluster::INT AS cluster, term, role, p FROM (
+  SELECT cluster, s AS term, 's' AS role, p FROM ALLC UNION ALL SELECT cluster, o, 'o', p FROM ALLC)
+WHERE term IN (SELECT term FROM TY UNION SELECT class FROM TY)""")
+
+LOCATE_CLASSES_SQL = PLACE_TRIPLES_SQL.replace(_PLACED_FINAL, """,
+SZ AS (SELECT cluster, count(*) AS n FROM ALLC GROUP BY cluster)
+SELECT class, cluster::INT AS cluster FROM (
+  SELECT m.class, m.cluster,
+         row_number() OVER (PARTITION BY m.class ORDER BY coalesce(SZ.n, 0), m.cluster) AS rn
+  FROM (SELECT DISTINCT class, cluster FROM manual_class_index) m LEFT JOIN SZ USING (cluster))
+WHERE rn = 1""")
+
+LOCATE_ENTITIES_SQL = PLACE_TRIPLES_SQL.replace(_PLACED_FINAL, """,
+SZ AS (SELECT cluster, count(*) AS n FROM ALLC GROUP BY cluster)
+SELECT term, cluster::INT AS cluster FROM (
+  SELECT c.term, c.cluster,
+         row_number() OVER (PARTITION BY c.term ORDER BY coalesce(SZ.n, 0), c.cluster) AS rn
+  FROM (SELECT DISTINCT term, cluster FROM TY JOIN manual_class_index USING (class)) c LEFT JOIN SZ USING (cluster))
+WHERE rn = 1""")
