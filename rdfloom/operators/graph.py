@@ -14,9 +14,6 @@ from pyspark.sql import types as T
 from rdfloom.functions.terms import RDF_TYPE, is_literal
 from rdfloom.sources.store import workspace
 
-LINK_SCHEMA = "src string, p string, dst string"
-
-
 def type_triples(triples: DataFrame) -> DataFrame:
     return triples.where(F.col("p") == F.lit(RDF_TYPE))
 

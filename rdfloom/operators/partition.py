@@ -9,8 +9,6 @@ shortest paths, assignment rounds) checkpoint each round.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -245,7 +243,3 @@ def assign_classes(dep: DataFrame, paths: DataFrame, centroids: DataFrame, load:
         )
         assigned = assigned.unionByName(pick)
     return assigned.select("class", F.col("cluster").cast("int").alias("cluster")).distinct()
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

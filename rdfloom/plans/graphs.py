@@ -205,7 +205,3 @@ FROM T GROUP BY p"""
 def approx_predicate_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per predicate: exact triples and sketch-estimated distinct subjects and objects."""
     return stats.approx_predicate_statistics(instance_triples(spark, data_dir))
-
-
-def cast_counts(df: DataFrame, cols) -> DataFrame:
-    return df.withColumns({c: F.col(c).cast("bigint") for c in cols})

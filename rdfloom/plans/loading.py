@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rdfloom.functions.terms import (
-    MAX_KEY_LEN,
     predicate_key,
     simple_predicate_name,
     strip_brackets as strip_term,
     triple_kind,
 )
-from rdfloom.plans.inputs import TRIPLES_SQL, instance_triples, quarantine, schema_triples, table
+from rdfloom.plans.inputs import TRIPLES_SQL, instance_triples, quarantine, schema_triples, spread, table
 from rdfloom.sources.ntriples import REJECTED, SKIPPED, VALID, parse_lines
 
 
@@ -49,7 +48,7 @@ LOAD_SCHEMA_TRIPLES_SQL = TRIPLES_SQL + "SELECT s, p, o FROM S"
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file delivery: rows, skipped, rejected and valid lines, and distinct triples."""
-    parsed = parse_lines(table(spark, data_dir, "nt_lines"))
+    parsed = parse_lines(spread(table(spark, data_dir, "nt_lines")))
     st = F.col("status")
     return parsed.groupBy("file", "ingested_at").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -144,16 +143,3 @@ PREDICATE_KEY_COLLISIONS_SQL = TRIPLES_SQL + """
 SELECT slug, list_sort(list(p)) AS predicates, count(*) AS n_predicates
 FROM (SELECT DISTINCT p, lower(regexp_replace(p, '[^A-Za-z0-9]', '_', 'g')) AS slug FROM T)
 GROUP BY slug HAVING count(*) >= 2"""
-
-__all__ = [
-    "MAX_KEY_LEN",
-    "classify_triples",
-    "filter_triples",
-    "load_instance_triples",
-    "load_report",
-    "load_schema_triples",
-    "predicate_key_collisions",
-    "predicate_storage_keys",
-    "rejected_triple_lines",
-    "strip_brackets",
-]

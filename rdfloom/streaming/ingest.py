@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rdfloom.functions.terms import RDF_TYPE, predicate_key
 from rdfloom.operators import layout as lay
-from rdfloom.plans.inputs import TRIPLES_SQL, rejected_lines, table, table_path, work_dir
+from rdfloom.plans.inputs import TRIPLES_SQL, rejected_lines, spread, table, table_path, work_dir
 from rdfloom.sources.layout import read_layout, write_layout
 from rdfloom.sources.ntriples import VALID, parse_lines
 from rdfloom.sources.store import completed_attempt, run_stage, saved_parquet
@@ -126,7 +126,7 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 def saved_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append-only table of each delivery's triples (saved once per input)."""
     base = work_dir(spark, data_dir, "nt_lines") + "/deliveries"
-    return saved_parquet(spark, base, lambda: delivery_triples(table(spark, data_dir, "nt_lines")))
+    return saved_parquet(spark, base, lambda: delivery_triples(spread(table(spark, data_dir, "nt_lines"))))
 
 
 def latest_delivery_triples(spark: SparkSession, data_dir: str) -> DataFrame:
