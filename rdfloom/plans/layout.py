@@ -57,17 +57,27 @@ def place_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed_rows(spark, data_dir)
 
 
-PLACE_TRIPLES_SQL = TRIPLES_SQL + """, TY AS (SELECT DISTINCT s AS term, o AS class FROM T
+def placement_sql(source: str) -> str:
+    """SQL views placing the triples of view ``source`` by ``manual_class_index``.
+
+    Defines ``TY`` (entity classes), ``EC`` (entity clusters), ``C`` (copies
+    by class) and ``ALLC`` (all copies, residual included), then selects the
+    placed rows.
+    """
+    return f""", TY AS (SELECT DISTINCT s AS term, o AS class FROM {source}
   WHERE p = '<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>'),
 EC AS (SELECT DISTINCT term, cluster FROM TY JOIN manual_class_index USING (class)),
-C AS (SELECT s, p, o, cluster FROM T JOIN EC ON EC.term = T.s
-      UNION SELECT s, p, o, cluster FROM T JOIN EC ON EC.term = T.o),
+C AS (SELECT s, p, o, cluster FROM {source} JOIN EC ON EC.term = {source}.s
+      UNION SELECT s, p, o, cluster FROM {source} JOIN EC ON EC.term = {source}.o),
 ALLC AS (SELECT * FROM C UNION ALL
-         SELECT s, p, o, (SELECT max(cluster) + 1 FROM manual_class_index) FROM T
+         SELECT s, p, o, (SELECT max(cluster) + 1 FROM manual_class_index) FROM {source}
          WHERE (s, p, o) NOT IN (SELECT (s, p, o) FROM C))
 SELECT s, p, o, cluster::INT AS cluster, cluster = min(cluster) OVER (PARTITION BY s, p, o) AS is_primary FROM ALLC"""
 
 
+PLACE_TRIPLES_SQL = TRIPLES_SQL + placement_sql("T")
+
+
 def layout_path(spark: SparkSession, data_dir: str) -> str:
     """Folder of the written layout for the hand-written index (written on first use)."""
     base = work_dir(spark, data_dir, "nt_lines", INDEX_TABLE) + "/layout"

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from rdfloom.functions.terms import RDF_TYPE, predicate_key
 from rdfloom.operators import layout as lay
 from rdfloom.plans.inputs import TRIPLES_SQL, rejected_lines, spread, table, table_path, work_dir
+from rdfloom.plans.layout import placement_sql
 from rdfloom.sources.layout import read_layout, write_layout
 from rdfloom.sources.ntriples import VALID, parse_lines
 from rdfloom.sources.store import completed_attempt, run_stage, saved_parquet
@@ -210,3 +211,8 @@ WHERE p = '<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>' GROUP BY o"""
 LATEST_DELIVERY_TRIPLES_SQL = TRIPLES_SQL + """
 SELECT DISTINCT s, p, o FROM parsed_lines l
 WHERE status = 'valid' AND ingested_at = (SELECT max(ingested_at) FROM nt_lines n WHERE n.file = l.file)"""
+
+INCREMENTAL_LAYOUT_UPSERT_SQL = TRIPLES_SQL + """, TL AS (
+  SELECT DISTINCT s, p, o FROM parsed_lines l
+  WHERE status = 'valid' AND ingested_at = (SELECT max(ingested_at) FROM nt_lines n WHERE n.file = l.file))
+""" + placement_sql("TL")

@@ -135,3 +135,34 @@ def test_term_dictionary_is_dense_and_ordered(spark, sf_small):
     assert [i for i, _ in rows] == list(range(len(rows)))
     terms = [t for _, t in rows]
     assert terms == sorted(terms, key=lambda t: t.encode("utf-8"))
+
+
+def test_importance_and_dependence_formulas(spark, sf_small):
+    bc = {r.term: r.betweenness for r in centrality.schema_betweenness(spark, sf_small).collect()}
+    freq = {r["class"]: r.n_entities for r in graphs.class_frequency(spark, sf_small).collect()}
+
+    def minmax(values):
+        lo, hi = min(values.values()), max(values.values())
+        return {k: (0.0 if hi == lo else (v - lo) / (hi - lo)) for k, v in values.items()}
+
+    f = {v: freq.get(v, 0) for v in bc}
+    want = {v: minmax(bc)[v] + minmax(f)[v] for v in bc}
+    imp = {r["class"]: r.importance for r in partitioning.class_importance(spark, sf_small).collect()}
+    assert set(imp) == set(want)
+    for v in want:
+        assert imp[v] == pytest.approx(want[v], rel=1e-9, abs=1e-12)
+
+    paths = partitioning.shortest_paths(spark, sf_small).collect()
+    centroids = {r["class"] for r in partitioning.top_classes(spark, sf_small).collect()}
+    x = {(r.centroid, r.node): imp[r.centroid] - r.dist for r in paths}
+    m = minmax(x)
+    dep = {(r.centroid, r["class"]): r.dependence for r in partitioning.dependence(spark, sf_small).collect()}
+    expected = {k: m[k] / (r.hops ** 2) for r in paths for k in [(r.centroid, r.node)] if r.node not in centroids}
+    assert set(dep) == set(expected)
+    for k in expected:
+        assert dep[k] == pytest.approx(expected[k], rel=1e-9, abs=1e-12)
+    ranks = partitioning.rank_dependents(spark, sf_small).collect()
+    for c in centroids:
+        mine = sorted((r for r in ranks if r.centroid == c), key=lambda r: r.rank)
+        assert [r.rank for r in mine] == list(range(1, len(mine) + 1))
+        assert [(-r.dependence, r["class"]) for r in mine] == sorted((-r.dependence, r["class"]) for r in mine)
