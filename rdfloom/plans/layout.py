@@ -13,14 +13,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rdfloom.functions.terms import RDF_TYPE, is_literal, is_variable
+from rdfloom.functions.terms import RDF_TYPE, is_literal, is_variable, predicate_key
 from rdfloom.operators import layout as lay
 from rdfloom.operators.matching import match
 from rdfloom.plans.inputs import TRIPLES_SQL, instance_triples, table, work_dir
 from rdfloom.plans.patterns import expanded_patterns, workload
 from rdfloom.plans.workload import BINDINGS_SCHEMA, plan_all, query_bindings, query_count, solution_counts, union_all
 from rdfloom.sources.layout import read_layout, scan_layout, slice_of, write_layout
-from rdfloom.sources.store import run_stage, saved_parquet
+from rdfloom.sources.store import completed_attempt, run_stage, saved_parquet
 from rdfloom.sources.tables import export_csv
 
 INDEX_TABLE = "manual_class_index"
@@ -197,6 +197,7 @@ def routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pats.join(best, ["query_id", "pattern_no"], "left").select(
         "query_id", F.col("pattern_no").cast("int").alias("pattern_no"), "cluster",
         F.when(~is_variable("p"), F.col("p")).alias("p"),
+        F.when(~is_variable("p"), predicate_key("p")).alias("p_key"),
     )
 
 
@@ -207,8 +208,18 @@ def translate_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     def write(folder: str) -> None:
         routes(spark, data_dir).write.partitionBy("query_id").parquet(folder)
 
-    folder = run_stage(spark, base, write)
-    return spark.read.parquet(folder).select("query_id", F.col("pattern_no").cast("int"), "cluster", "p")
+    return routing_plan(spark, run_stage(spark, base, write)).select("query_id", "pattern_no", "cluster", "p")
+
+
+def routing_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved routing plan, with the storage key of each constant predicate."""
+    return spark.read.parquet(folder).select("query_id", F.col("pattern_no").cast("int"), "cluster", "p", "p_key")
+
+
+def _routing_folder(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the saved routing plan, written first if needed."""
+    translate_queries(spark, data_dir)
+    return completed_attempt(spark, work_dir(spark, data_dir, "nt_lines", INDEX_TABLE, "bgp_patterns", "prefixes") + "/routing")
 
 
 _scans: dict[tuple[str, str], dict[str, list[DataFrame]]] = {}
@@ -224,13 +235,13 @@ def routed_scans(spark: SparkSession, data_dir: str, path: str) -> dict[str, lis
     if key in _scans:
         return _scans[key]
     plan = {}
-    for r in translate_queries(spark, data_dir).collect():
-        plan[(r["query_id"], r["pattern_no"])] = (r["cluster"], r["p"])
+    for r in routing_plan(spark, _routing_folder(spark, data_dir)).collect():
+        plan[(r["query_id"], r["pattern_no"])] = (r["cluster"], r["p"], r["p_key"])
     scans: dict[str, list[DataFrame]] = {}
     base = read_layout(spark, path)
     for r in sorted(plan):
-        cluster, pred = plan[r]
-        scans.setdefault(r[0], []).append(slice_of(base, cluster, pred).select("s", "p", "o"))
+        cluster, pred, key = plan[r]
+        scans.setdefault(r[0], []).append(slice_of(base, cluster, pred, key=key).select("s", "p", "o"))
     _scans[key] = scans
     return scans
 

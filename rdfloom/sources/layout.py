@@ -42,13 +42,14 @@ def read_layout(spark: SparkSession, path: str) -> DataFrame:
 
 
 def slice_of(layout: DataFrame, cluster: int | None = None, predicate: str | None = None,
-             primary_only: bool = False) -> DataFrame:
+             primary_only: bool = False, key: str | None = None) -> DataFrame:
     """Rows of one slice of a layout read with ``read_layout``.
 
     A cluster (or, without one, the primary copies of all clusters),
     optionally narrowed to one predicate.  The filters on ``cluster`` and
     ``p_key`` prune folders; the filter on ``p`` keeps the slice exact.
     Deriving every slice from one layout DataFrame lists the folders once.
+    ``key`` is the predicate's storage key when already known.
     """
     df = layout
     if cluster is not None:
@@ -56,7 +57,8 @@ def slice_of(layout: DataFrame, cluster: int | None = None, predicate: str | Non
     if primary_only or cluster is None:
         df = df.where(F.col("is_primary"))
     if predicate is not None:
-        df = df.where((F.col("p_key") == predicate_key(F.lit(predicate))) & (F.col("p") == F.lit(predicate)))
+        key_col = F.lit(key) if key is not None else predicate_key(F.lit(predicate))
+        df = df.where((F.col("p_key") == key_col) & (F.col("p") == F.lit(predicate)))
     return df
 
 
