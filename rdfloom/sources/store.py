@@ -87,7 +87,16 @@ def run_stage(spark: SparkSession, base: str, write: Callable[[str], None]) -> s
         if path_exists(spark, attempt + "/_SUCCESS"):
             return attempt
         if not path_exists(spark, attempt):
-            write(attempt)
+            try:
+                write(attempt)
+            except AnalysisException as err:
+                # Another run started the same attempt first: use its output
+                # once complete, else move on to the next attempt.
+                if "PATH_ALREADY_EXISTS" not in str(err) and "already exists" not in str(err):
+                    raise
+                if path_exists(spark, attempt + "/_SUCCESS"):
+                    return attempt
+                continue
             return attempt
     raise RuntimeError(f"too many failed attempts under {base}")
 
