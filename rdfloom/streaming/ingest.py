@@ -140,36 +140,57 @@ def latest_delivery_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_layout_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the cluster layout current as corrected files arrive.
 
-    The layout is versioned by slice: placed rows are computed for the
-    current (latest-delivery) triple set, compared slice by slice with the
-    layout written last, and only slices whose rows changed are written to a
-    new version folder, together with a manifest of the slices it replaces.
-    Readers take each slice from its newest version.
+    Versions of the layout are written by slice.  Each run applies the
+    deliveries not applied yet, in arrival order: a later delivery of a file
+    replaces its earlier ones, so applying them together gives the same rows
+    as applying them one by one.  Placement is computed for the resulting
+    triple set and compared slice by slice with the newest layout version;
+    only slices whose rows changed are written, to a new version folder with a
+    manifest of those slices, and the applied deliveries are recorded.  A run
+    after a stop resumes from the last recorded delivery; a run with nothing
+    new to apply returns the current layout without recomputing it.
     """
     base = work_dir(spark, data_dir, "nt_lines", INDEX_TABLE) + "/layout_versions"
+    keys = ["s", "p", "o", "cluster", "is_primary"]
+    deliveries = table(spark, data_dir, "nt_lines").select("file", "ingested_at").distinct()
+    version = _count_complete(spark, f"{base}/v")
+    n_applied = _count_complete(spark, f"{base}/applied-")
+    if version > 0 and n_applied > 0:
+        applied = spark.read.parquet(completed_attempt(spark, f"{base}/applied-{n_applied - 1}"))
+        if deliveries.exceptAll(applied).isEmpty():
+            return layout_view(spark, base, version).select(*keys)
+
     index = table(spark, data_dir, INDEX_TABLE).select("class", F.col("cluster").cast("int").alias("cluster")).distinct()
     k = lay.class_index(index)[1]
     current = lay.place_triples(latest_delivery_triples(spark, data_dir), index, k)
     current = current.withColumn("p_key", predicate_key("p"))
-    version = 0
-    while completed_attempt(spark, f"{base}/v{version}") is not None:
-        version += 1
     if version == 0:
-        folder = run_stage(spark, f"{base}/v0", lambda f: write_layout(current.drop("p_key"), f))
-        return read_layout(spark, folder).select("s", "p", "o", "cluster", "is_primary")
-    previous = layout_view(spark, base, version)
-    keys = ["s", "p", "o", "cluster", "is_primary"]
-    changed = (
-        current.select(*keys, "p_key").exceptAll(previous.select(*keys, "p_key"))
-        .unionByName(previous.select(*keys, "p_key").exceptAll(current.select(*keys, "p_key")))
-        .select("cluster", "p_key").distinct()
-    )
-    if changed.isEmpty():
-        return previous.select(*keys)
-    rows = current.join(changed, ["cluster", "p_key"], "left_semi").drop("p_key")
-    saved_parquet(spark, f"{base}/manifest-v{version}", lambda: changed.coalesce(1))
-    run_stage(spark, f"{base}/v{version}", lambda f: write_layout(rows, f))
-    return layout_view(spark, base, version + 1).select(*keys)
+        run_stage(spark, f"{base}/v0", lambda f: write_layout(current.drop("p_key"), f))
+        version = 1
+    else:
+        previous = layout_view(spark, base, version)
+        changed = (
+            current.select(*keys, "p_key").exceptAll(previous.select(*keys, "p_key"))
+            .unionByName(previous.select(*keys, "p_key").exceptAll(current.select(*keys, "p_key")))
+            .select("cluster", "p_key").distinct()
+        )
+        if not changed.isEmpty():
+            rows = current.join(changed, ["cluster", "p_key"], "left_semi").drop("p_key")
+            # Data first, manifest second: a version without its manifest owns
+            # no slice, so a stop between the two leaves the layout as it was.
+            run_stage(spark, f"{base}/v{version}", lambda f: write_layout(rows, f))
+            saved_parquet(spark, f"{base}/manifest-v{version}", lambda: changed.coalesce(1))
+            version += 1
+    saved_parquet(spark, f"{base}/applied-{n_applied}", lambda: deliveries.coalesce(1))
+    return layout_view(spark, base, version).select(*keys)
+
+
+def _count_complete(spark: SparkSession, prefix: str) -> int:
+    """Number of consecutive complete stages ``prefix0``, ``prefix1``, ..."""
+    n = 0
+    while completed_attempt(spark, f"{prefix}{n}") is not None:
+        n += 1
+    return n
 
 
 def layout_view(spark: SparkSession, base: str, n_versions: int) -> DataFrame:
