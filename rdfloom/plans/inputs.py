@@ -12,6 +12,8 @@ reader and skip files (each file holds a narrow range of ``p``, ``o``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,16 @@ def work_dir(spark: SparkSession, data_dir: str, *names: str) -> str:
     return _work_dirs[key]
 
 
+def table_home(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """Folder for tables kept up to date as an input grows (keyed by its location).
+
+    Unlike ``work_dir``, the key does not change when files are added, so an
+    incremental job finds its earlier state here.
+    """
+    digest = hashlib.sha256("\n".join(table_path(data_dir, n) for n in names).encode("utf-8")).hexdigest()[:20]
+    return f"{workspace(spark)}/{'-'.join(names)}-at-{digest}"
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Rejected rows, one per (file, line_no, ingested_at); repeated copies once."""
     return (

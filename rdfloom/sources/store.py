@@ -56,13 +56,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """Short digest naming the exact input files of ``paths``.
 
-    Data files are immutable once written, so the list of files identifies the
-    input; a new delivery adds files and so gets a new fingerprint.
+    Each file is named with its length and modification time (file metadata
+    only; contents are not read), so an added, removed or rewritten file
+    gives a new fingerprint.
     """
     names: list[str] = []
     for p in paths:
         names.append(p)
-        names.extend(sorted(spark.read.parquet(p).inputFiles()))
+        files = spark.read.format("binaryFile").load(p).select("path", "length", "modificationTime").collect()
+        names.extend(sorted(f"{r['path']}|{r['length']}|{r['modificationTime']}" for r in files))
     return hashlib.sha256("\n".join(names).encode("utf-8")).hexdigest()[:20]
 
 

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from rdfloom.functions.terms import RDF_TYPE, predicate_key
 from rdfloom.operators import layout as lay
-from rdfloom.plans.inputs import TRIPLES_SQL, rejected_lines, spread, table, table_path, work_dir
+from rdfloom.plans.inputs import TRIPLES_SQL, rejected_lines, spread, table, table_home, table_path, work_dir
 from rdfloom.plans.layout import placement_sql
 from rdfloom.sources.layout import read_layout, write_layout
 from rdfloom.sources.ntriples import VALID, parse_lines
-from rdfloom.sources.store import completed_attempt, run_stage, saved_parquet
+from rdfloom.sources.store import completed_attempt, fingerprint, run_stage, saved_parquet
 
 INDEX_TABLE = "manual_class_index"
 
@@ -125,9 +125,35 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def saved_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append-only table of each delivery's triples (saved once per input)."""
-    base = work_dir(spark, data_dir, "nt_lines") + "/deliveries"
-    return saved_parquet(spark, base, lambda: delivery_triples(spread(table(spark, data_dir, "nt_lines"))))
+    """Append-only table of each delivery's triples, merged delivery by delivery.
+
+    Batch ``n`` holds the triples of the deliveries first seen by run ``n``
+    and a list of those deliveries.  A run parses only the lines of
+    deliveries no list names yet (a semi-join on file and arrival time), so
+    the work of a run grows with what arrived, not with the whole table.
+    Batches are written before their lists; a batch whose list is missing is
+    redone by the next run, and readers drop the repeats.
+    """
+    base = table_home(spark, data_dir, "nt_lines") + "/deliveries"
+    lines = table(spark, data_dir, "nt_lines")
+    arrived = lines.select("file", "ingested_at").distinct()
+    n = _count_complete(spark, f"{base}/batch-")
+    lists = [completed_attempt(spark, f"{base}/list-{i}") for i in range(n)]
+    seen = [spark.read.parquet(f) for f in lists if f is not None]
+    pending = arrived
+    for s in seen:
+        pending = pending.join(s, ["file", "ingested_at"], "left_anti")
+    if n == 0 or not pending.isEmpty():
+        todo = pending.checkpoint(eager=True)
+        fresh = lines.join(todo, ["file", "ingested_at"], "left_semi")
+        run_stage(spark, f"{base}/batch-{n}", lambda f: delivery_triples(spread(fresh)).write.parquet(f))
+        saved_parquet(spark, f"{base}/list-{n}", lambda: todo.coalesce(1))
+        n += 1
+    batches = [spark.read.parquet(completed_attempt(spark, f"{base}/batch-{i}")) for i in range(n)]
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out
 
 
 def latest_delivery_triples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +176,9 @@ def incremental_layout_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     after a stop resumes from the last recorded delivery; a run with nothing
     new to apply returns the current layout without recomputing it.
     """
-    base = work_dir(spark, data_dir, "nt_lines", INDEX_TABLE) + "/layout_versions"
+    # Kept per input location, and per version of the class index.
+    index_digest = fingerprint(spark, table_path(data_dir, INDEX_TABLE))
+    base = table_home(spark, data_dir, "nt_lines", INDEX_TABLE) + f"/layout_versions-{index_digest}"
     keys = ["s", "p", "o", "cluster", "is_primary"]
     deliveries = table(spark, data_dir, "nt_lines").select("file", "ingested_at").distinct()
     version = _count_complete(spark, f"{base}/v")
