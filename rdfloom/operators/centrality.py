@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rdfloom.sources.store import workspace
@@ -43,13 +43,16 @@ def materialize(df: DataFrame, round_no: int, every: int = CHECKPOINT_EVERY) ->
     """Materialize one round's table and count its rows.
 
     Every ``every`` rounds the table is checkpointed to reliable storage,
-    cutting the lineage; otherwise it is persisted.  Returns (table, rows).
+    cutting the lineage; otherwise it is persisted.  The row count is
+    observed while the checkpoint is written, so it costs no extra job.
+    Returns (table, rows).
     """
     if round_no % every == 0:
         workspace(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    else:
-        df = df.persist()
+        obs = Observation()
+        df = df.observe(obs, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+        return df, int(obs.get["rows"])
+    df = df.persist()
     return df, df.count()
 
 
