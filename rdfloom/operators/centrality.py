@@ -95,7 +95,8 @@ def bfs(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str = "dst"
     Returns ``(source, node, hops int, n_paths double, preds array<string>)``;
     the source itself has hops 0, one path and no predecessors.
     """
-    adj = adjacency(edges, src, dst)
+    # The adjacency is read by every level: materialize it once.
+    adj, _ = materialize(adjacency(edges, src, dst), 0)
     levels = bfs_levels(adj, sources)
     rows = [levels[0].withColumn("preds", F.array().cast("array<string>"))]
     for d in range(1, len(levels)):
@@ -114,7 +115,8 @@ def bfs(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str = "dst"
 
 def dependencies(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Brandes dependencies ``(source, node, delta)`` of every node reached from each source."""
-    adj = adjacency(edges, src, dst)
+    # The adjacency is read by every level: materialize it once.
+    adj, _ = materialize(adjacency(edges, src, dst), 0)
     levels = bfs_levels(adj, sources)
     deepest = len(levels) - 1
     delta = levels[deepest].select("source", "node", F.lit(0.0).alias("delta"))

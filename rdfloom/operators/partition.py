@@ -97,7 +97,8 @@ def shortest_paths(weighted: DataFrame, sources: DataFrame) -> DataFrame:
     best candidate is the minimum of (rounded distance, hops, path text).
     Returns ``(source, node, dist, hops, path)``.
     """
-    edges = weighted.select("src", "p", "dst", "weight")
+    # The edges are read by every round: materialize them once.
+    edges, _ = materialize(weighted.select("src", "p", "dst", "weight"), 0)
     start = sources.select(
         F.col("source"), F.col("source").alias("node"), F.lit(0.0).alias("dist"), F.lit(0).alias("hops"),
         F.array().cast(f"array<{_EDGE}>").alias("path"),
@@ -170,14 +171,19 @@ def assign_classes(dep: DataFrame, paths: DataFrame, centroids: DataFrame, load:
     load, ties by cluster number.  Returns ``(class, cluster)``.
     """
     spark = dep.sparkSession
-    cents = centroids.select(F.col("class").alias("centroid"), (F.col("rank") - 1).cast("int").alias("cluster"))
-    loads = load.select("class", F.col("load").cast("double").alias("load"))
+    # Inputs read by every round are materialized once.
+    cents, _ = materialize(
+        centroids.select(F.col("class").alias("centroid"), (F.col("rank") - 1).cast("int").alias("cluster")), 0
+    )
+    loads, _ = materialize(load.select("class", F.col("load").cast("double").alias("load")), 0)
     # Classes on the path from each centroid to each vertex (the vertex included).
     path_classes = paths.select("centroid", F.col("node").alias("class"), F.explode("path.dst").alias("member"))
+    path_classes, _ = materialize(path_classes, 0)
     prefs = dep.join(cents, "centroid").withColumn(
         "choice",
         F.row_number().over(Window.partitionBy("class").orderBy(F.desc("dependence"), F.asc("centroid"))),
     )
+    prefs, _ = materialize(prefs, 0)
     assigned = cents.select(F.col("centroid").alias("class"), "cluster")
     assigned, _ = materialize(assigned, 0)
     accepted_any = cents.select("cluster", F.lit(False).alias("has_accepted"))
