@@ -312,3 +312,46 @@ SELECT term, cluster::INT AS cluster FROM (
          row_number() OVER (PARTITION BY c.term ORDER BY coalesce(SZ.n, 0), c.cluster) AS rn
   FROM (SELECT DISTINCT term, cluster FROM TY JOIN manual_class_index USING (class)) c LEFT JOIN SZ USING (cluster))
 WHERE rn = 1""")
+
+
+def layout_pruning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each routed workload pattern reads from the layout, against the whole triple set.
+
+    ``n_slice_rows`` is the size of the slice the routing plan sends the
+    pattern to (its cluster, or the primary copies of all clusters, narrowed
+    to its predicate when constant); ``n_whole_rows`` is what a scan of the
+    whole triple set for that predicate (or everything) would read.  Computed
+    from per-slice counts of the layout, never from the rows themselves.
+    """
+    placed = layout(spark, data_dir)
+    slices = placed.groupBy("cluster", "p").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("is_primary").alias("n_primary")
+    )
+    per_cluster = slices.groupBy("cluster").agg(F.sum("n").alias("n_cluster"))
+    primary_per_p = slices.groupBy("p").agg(F.sum("n_primary").alias("n_primary_p"))
+    all_primary = slices.agg(F.sum("n_primary").alias("n_all_primary"))
+    triples = instance_triples(spark, data_dir)
+    per_p = triples.groupBy("p").agg(F.count(F.lit(1)).alias("n_p"))
+    total = triples.agg(F.count(F.lit(1)).alias("n_all"))
+    plan = translate_queries(spark, data_dir)
+    joined = (
+        plan.join(slices.select("cluster", "p", "n"), ["cluster", "p"], "left")
+        .join(per_cluster, "cluster", "left")
+        .join(primary_per_p, "p", "left")
+        .join(per_p, "p", "left")
+        .crossJoin(F.broadcast(all_primary))
+        .crossJoin(F.broadcast(total))
+    )
+    has_c, has_p = F.col("cluster").isNotNull(), F.col("p").isNotNull()
+    n_slice = (
+        F.when(has_c & has_p, F.col("n"))
+        .when(has_c, F.col("n_cluster"))
+        .when(has_p, F.col("n_primary_p"))
+        .otherwise(F.col("n_all_primary"))
+    )
+    n_whole = F.when(has_p, F.col("n_p")).otherwise(F.col("n_all"))
+    return joined.select(
+        "query_id", "pattern_no", "cluster", "p",
+        F.coalesce(n_slice, F.lit(0)).cast("bigint").alias("n_slice_rows"),
+        F.coalesce(n_whole, F.lit(0)).cast("bigint").alias("n_whole_rows"),
+    )

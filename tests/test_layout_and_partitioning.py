@@ -88,3 +88,14 @@ def test_layout_upsert_equals_placement_of_latest_triples(spark, sf_small):
     first = ingest.incremental_layout_upsert(spark, sf_small)
     second = ingest.incremental_layout_upsert(spark, sf_small)
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+
+
+def test_pruning_report_laws(spark, sf_small):
+    rows = layout.layout_pruning_report(spark, sf_small).collect()
+    plan = layout.translate_queries(spark, sf_small).collect()
+    assert len(rows) == len(plan)
+    for r in rows:
+        if r.cluster is None:
+            assert r.n_slice_rows == r.n_whole_rows
+        else:
+            assert r.n_slice_rows <= r.n_whole_rows
