@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rdfloom.functions.terms import RDF_TYPE, is_literal
+from rdfloom.functions.terms import RDF_TYPE, is_literal, is_variable, predicate_key
 from rdfloom.operators.graph import entity_type_index
 
 EMPTY_INTS = "array<int>"
@@ -147,3 +147,45 @@ def audit_layout(triples: DataFrame, placed: DataFrame) -> DataFrame:
         F.when(F.col("n_triples") == 0, F.lit(0.0))
         .otherwise(F.col("n_placed") / F.col("n_triples")).alias("replication_factor"),
     )
+
+
+def route_patterns(patterns: DataFrame, triples: DataFrame, index: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Routing plan: for each pattern, the cluster to read (or null) and its predicate.
+
+    ``patterns`` has ``(query_id, pattern_no, s, p, o)``.  Anchors are
+    constant non-literal subjects and objects (through the entity locator)
+    and classes given to the pattern's variables by ``(?v rdf:type C)``
+    patterns of the same query (through the class locator); the anchor
+    cluster with the fewest placed rows wins, ties to the lower number.
+    Returns ``(query_id, pattern_no, cluster, p, p_key)``; ``p`` and its
+    storage key are null for a variable predicate.
+    """
+    consts = patterns.select("query_id", "pattern_no", F.explode(F.array("s", "o")).alias("term")).where(
+        ~is_variable("term") & ~is_literal("term")
+    )
+    # Only the entities named by the patterns need locating: narrow the type
+    # triples to them before grouping.
+    named = consts.select(F.col("term").alias("s")).distinct()
+    ents = locate_entities(triples.join(named, "s", "left_semi"), index, sizes)
+    classes = locate_classes(index, sizes)
+    by_entity = consts.join(ents, "term").select("query_id", "pattern_no", "cluster")
+    typed = patterns.where((F.col("p") == F.lit(RDF_TYPE)) & is_variable("s") & ~is_variable("o")).select(
+        "query_id", F.col("s").alias("var"), F.col("o").alias("class")
+    )
+    pat_vars = patterns.select("query_id", "pattern_no", F.explode(F.array("s", "o")).alias("var")).where(
+        is_variable("var")
+    )
+    by_class = pat_vars.join(typed, ["query_id", "var"]).join(classes, "class").select(
+        "query_id", "pattern_no", "cluster"
+    )
+    anchors = by_entity.unionByName(by_class).join(sizes, "cluster", "left").withColumn(
+        "n", F.coalesce("n_triples", F.lit(0))
+    )
+    best = anchors.groupBy("query_id", "pattern_no").agg(F.min(F.struct("n", "cluster")).alias("b")).select(
+        "query_id", "pattern_no", F.col("b.cluster").cast("int").alias("cluster")
+    )
+    return patterns.join(best, ["query_id", "pattern_no"], "left").select(
+        "query_id", F.col("pattern_no").cast("int").alias("pattern_no"), "cluster",
+        F.when(~is_variable("p"), F.col("p")).alias("p"),
+        F.when(~is_variable("p"), predicate_key("p")).alias("p_key"),
+    )

@@ -161,44 +161,9 @@ def audit_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Routing plan: for each workload pattern, the cluster to read (or null) and its predicate.
-
-    Anchors are constant non-literal subjects and objects (through the entity
-    locator) and classes given to the pattern's variables by
-    ``(?v rdf:type C)`` patterns of the same query (through the class
-    locator); the anchor cluster with the fewest placed rows wins.
-    """
+    """Routing plan of the workload over the layout of the hand-written index."""
     pats = expanded_patterns(spark, data_dir).select("query_id", "pattern_no", "s", "p", "o")
-    sz = sizes(spark, data_dir)
-    consts = pats.select("query_id", "pattern_no", F.explode(F.array("s", "o")).alias("term")).where(
-        ~is_variable("term") & ~is_literal("term")
-    )
-    # Only the entities named by the workload need locating: narrow the type
-    # triples to them before grouping.
-    named = consts.select(F.col("term").alias("s")).distinct()
-    typed = instance_triples(spark, data_dir).join(named, "s", "left_semi")
-    ents = lay.locate_entities(typed, index_pairs(spark, data_dir), sz)
-    classes = lay.locate_classes(index_pairs(spark, data_dir), sz)
-
-    by_entity = consts.join(ents, "term").select("query_id", "pattern_no", "cluster")
-    typed = pats.where((F.col("p") == F.lit(RDF_TYPE)) & is_variable("s") & ~is_variable("o")).select(
-        "query_id", F.col("s").alias("var"), F.col("o").alias("class")
-    )
-    pat_vars = pats.select("query_id", "pattern_no", F.explode(F.array("s", "o")).alias("var")).where(is_variable("var"))
-    by_class = (
-        pat_vars.join(typed, ["query_id", "var"]).join(classes, "class").select("query_id", "pattern_no", "cluster")
-    )
-    anchors = by_entity.unionByName(by_class).join(sz, "cluster", "left").withColumn(
-        "n", F.coalesce("n_triples", F.lit(0))
-    )
-    best = anchors.groupBy("query_id", "pattern_no").agg(F.min(F.struct("n", "cluster")).alias("b")).select(
-        "query_id", "pattern_no", F.col("b.cluster").cast("int").alias("cluster")
-    )
-    return pats.join(best, ["query_id", "pattern_no"], "left").select(
-        "query_id", F.col("pattern_no").cast("int").alias("pattern_no"), "cluster",
-        F.when(~is_variable("p"), F.col("p")).alias("p"),
-        F.when(~is_variable("p"), predicate_key("p")).alias("p_key"),
-    )
+    return lay.route_patterns(pats, instance_triples(spark, data_dir), index_pairs(spark, data_dir), sizes(spark, data_dir))
 
 
 def translate_queries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,16 @@ from __future__ import annotations
 import collections
 import contextlib
 import io
+import random
 import re
+import tempfile
+
+import pytest
 
 from pyspark.sql import functions as F
 
 from compare import bag
+from rdfloom.functions.terms import RDF_TYPE
 from rdfloom.plans import layout, loading, partitioning, workload
 from rdfloom.streaming import ingest
 
@@ -99,3 +104,34 @@ def test_pruning_report_laws(spark, sf_small):
             assert r.n_slice_rows == r.n_whole_rows
         else:
             assert r.n_slice_rows <= r.n_whole_rows
+
+
+@pytest.mark.parametrize("k,seed", [(1, 0), (3, 1), (6, 2)])
+def test_counts_do_not_depend_on_the_class_index(spark, sf_small, k, seed):
+    """Random class indexes (with repeats) route the workload to the same answers."""
+    from rdfloom.operators import layout as lay
+    from rdfloom.operators.matching import match
+    from rdfloom.plans.inputs import instance_triples
+    from rdfloom.plans.patterns import expanded_patterns, workload as definitions
+    from rdfloom.sources.layout import read_layout, slice_of, write_layout
+
+    rnd = random.Random(seed)
+    triples = instance_triples(spark, sf_small)
+    classes = sorted(r.o for r in triples.where(F.col("p") == RDF_TYPE).select("o").distinct().collect())
+    pairs = [(c, rnd.randrange(k)) for c in classes if rnd.random() < 0.8]
+    pairs += [(c, rnd.randrange(k)) for c in rnd.sample(classes, min(3, len(classes)))]
+    index = spark.createDataFrame(sorted(set(pairs)), "class string, cluster int")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/layout"
+    write_layout(lay.place_triples(triples, index, k), folder)
+    placed = read_layout(spark, folder)
+    plan = lay.route_patterns(
+        expanded_patterns(spark, sf_small).select("query_id", "pattern_no", "s", "p", "o"),
+        triples, index, lay.cluster_sizes(placed),
+    ).collect()
+    routed = {(r.query_id, r.pattern_no): (r.cluster, r.p, r.p_key) for r in plan}
+    expected = {r.query_id: r.n_solutions for r in workload.count_matches(spark, sf_small).collect()}
+    for q in definitions(spark, sf_small):
+        keys = sorted(x for x in routed if x[0] == q.query_id)
+        scans = [slice_of(placed, *routed[x][:2], key=routed[x][2]).select("s", "p", "o") for x in keys]
+        df, _ = match(None, q.patterns, q.select, scans=scans)
+        assert df.count() == expected[q.query_id], q.query_id
