@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rdfloom.operators import centrality, graph, layout as lay, partition as part, stats
+from rdfloom.operators.matching import match
 from rdfloom.plans.inputs import instance_triples, schema_triples, work_dir
-from rdfloom.sources.layout import write_layout
-from rdfloom.sources.store import run_stage, saved_parquet
+from rdfloom.plans.patterns import expanded_patterns, workload
+from rdfloom.plans.workload import plan_all, solution_counts, union_all
+from rdfloom.sources.layout import read_layout, slice_of, write_layout
+from rdfloom.sources.store import completed_attempt, run_stage, saved_parquet
 
 # Number of clusters the partitioning job builds (plus one residual cluster).
 K = 4
@@ -164,7 +167,32 @@ def partition_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     saved_parquet(spark, base + "/class_index", lambda: lay.class_index(index)[0].coalesce(1))
     saved_parquet(spark, base + "/entity_type_index", lambda: graph.entity_type_index(triples))
     folder = run_stage(spark, base + "/layout", lambda f: write_layout(lay.place_triples(triples, index, K), f))
-    placed = spark.read.schema("s string, p string, o string, is_primary boolean, cluster int, p_key string").parquet(folder)
+    placed = read_layout(spark, folder)
     saved_parquet(spark, base + "/cluster_sizes", lambda: lay.cluster_sizes(placed).coalesce(1))
     saved_parquet(spark, base + "/entity_predicate_index", lambda: lay.entity_predicate_index(placed, triples))
     return placed.select("s", "p", "o", "cluster", "is_primary")
+
+
+def run_partitioned_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workload answered over the layout that ``partition_graph`` builds.
+
+    Patterns are routed with the computed class assignment (instead of a
+    hand-written index) and each reads only its routed slice; the result is
+    the number of solutions per query, which must not depend on the index.
+    """
+    partition_graph(spark, data_dir)
+    base = _base(spark, data_dir)
+    placed = read_layout(spark, completed_attempt(spark, base + "/layout"))
+    sizes = spark.read.parquet(completed_attempt(spark, base + "/cluster_sizes"))
+    patterns = expanded_patterns(spark, data_dir).select("query_id", "pattern_no", "s", "p", "o")
+    plan = lay.route_patterns(patterns, instance_triples(spark, data_dir), saved_assignment(spark, data_dir), sizes)
+    routed = {(r.query_id, r.pattern_no): (r.cluster, r.p, r.p_key) for r in plan.collect()}
+
+    def count(q):
+        keys = sorted(x for x in routed if x[0] == q.query_id)
+        scans = [slice_of(placed, *routed[x][:2], key=routed[x][2]).select("s", "p", "o") for x in keys]
+        df, _ = match(None, q.patterns, q.select, scans=scans)
+        return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(q.query_id).alias("query_id"), "n")
+
+    frames = plan_all(count, workload(spark, data_dir))
+    return solution_counts(spark, data_dir, union_all(frames, spark, "query_id string, n bigint"))

@@ -135,3 +135,9 @@ def test_counts_do_not_depend_on_the_class_index(spark, sf_small, k, seed):
         scans = [slice_of(placed, *routed[x][:2], key=routed[x][2]).select("s", "p", "o") for x in keys]
         df, _ = match(None, q.patterns, q.select, scans=scans)
         assert df.count() == expected[q.query_id], q.query_id
+
+
+def test_partitioned_workload_counts_equal_whole_graph_counts(spark, sf_small):
+    whole = {r.query_id: r.n_solutions for r in workload.count_matches(spark, sf_small).collect()}
+    routed = {r.query_id: r.n_solutions for r in partitioning.run_partitioned_workload(spark, sf_small).collect()}
+    assert routed == whole
