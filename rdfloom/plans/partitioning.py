@@ -196,3 +196,34 @@ def run_partitioned_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 
     frames = plan_all(count, workload(spark, data_dir))
     return solution_counts(spark, data_dir, union_all(frames, spark, "query_id string, n bigint"))
+
+
+def assignment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cluster of the computed partitioning: classes, replicated classes, load and triples.
+
+    ``load`` sums the link load of the cluster's classes (the quantity the
+    assignment caps); ``n_triples`` counts the rows placed there, replicas
+    included; ``n_replicated`` counts classes the cluster shares with another
+    cluster.  The residual cluster appears with its triples and no classes.
+    """
+    partition_graph(spark, data_dir)
+    assigned = saved_assignment(spark, data_dir).select("class", F.col("cluster").cast("int").alias("cluster"))
+    copies = assigned.groupBy("class").agg(F.count(F.lit(1)).alias("n_copies"))
+    load = saved_measures(spark, data_dir).select("class", "load")
+    per_cluster = (
+        assigned.join(copies, "class").join(load, "class", "left")
+        .groupBy("cluster")
+        .agg(
+            F.count(F.lit(1)).alias("n_classes"),
+            F.count_if(F.col("n_copies") > 1).alias("n_replicated"),
+            F.sum(F.coalesce("load", F.lit(0))).alias("load"),
+        )
+    )
+    sizes = spark.read.parquet(completed_attempt(spark, _base(spark, data_dir) + "/cluster_sizes"))
+    return per_cluster.join(sizes, "cluster", "full_outer").select(
+        F.col("cluster").cast("int"),
+        F.coalesce("n_classes", F.lit(0)).cast("bigint").alias("n_classes"),
+        F.coalesce("n_replicated", F.lit(0)).cast("bigint").alias("n_replicated"),
+        F.coalesce("load", F.lit(0)).cast("bigint").alias("load"),
+        F.coalesce("n_triples", F.lit(0)).cast("bigint").alias("n_triples"),
+    )

@@ -141,3 +141,12 @@ def test_partitioned_workload_counts_equal_whole_graph_counts(spark, sf_small):
     whole = {r.query_id: r.n_solutions for r in workload.count_matches(spark, sf_small).collect()}
     routed = {r.query_id: r.n_solutions for r in partitioning.run_partitioned_workload(spark, sf_small).collect()}
     assert routed == whole
+
+
+def test_assignment_balance_adds_up(spark, sf_small):
+    rows = partitioning.assignment_balance(spark, sf_small).collect()
+    placed = partitioning.partition_graph(spark, sf_small).count()
+    assert sum(r.n_triples for r in rows) == placed
+    assigned = partitioning.assign_classes(spark, sf_small).collect()
+    assert sum(r.n_classes for r in rows) == len(assigned)
+    assert all(0 <= r.n_replicated <= r.n_classes for r in rows)
