@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rdfloom.operators import graph, stats
 from rdfloom.plans.inputs import TRIPLES_SQL, instance_triples, schema_triples, work_dir

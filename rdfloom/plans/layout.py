@@ -13,7 +13,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rdfloom.functions.terms import RDF_TYPE, is_literal, is_variable, predicate_key
 from rdfloom.operators import layout as lay
 from rdfloom.operators.matching import match
 from rdfloom.plans.inputs import TRIPLES_SQL, instance_triples, table, work_dir
