@@ -49,3 +49,66 @@ def test_long_literal_does_not_overflow(spark):
     row = parse_lines(df).first()
     assert row["status"] == "valid"
     assert row["o"].startswith('"word') and row["o"].endswith('"@en')
+
+
+def _python_rule():
+    import re
+
+    ni = r'[^ \t\n\x0b\f\r<>"]'
+    iri = rf"<{ni}*>"
+    bnode = r"_:[A-Za-z0-9_\-]+"
+    lit = rf'"(?:[^"\\]|\\[\s\S])*"(?:@[A-Za-z0-9\-]+|\^\^{iri})?'
+    return re.compile(
+        rf"({iri}|http{ni}*|{bnode})[ \t]+({iri}|http{ni}*)[ \t]+({iri}|{bnode}|{lit}|http{ni}*?)(?:[ \t]*\.)?"
+    )
+
+
+def _python_parse(line, rule):
+    c = line[:-1] if line.endswith("\r") else line
+    c = c.strip(" \t")
+    if c == "" or c.startswith("#"):
+        return ("skipped", None)
+    m = rule.fullmatch(c)
+    if not m:
+        return ("rejected", None)
+    return ("valid", tuple(("<" + x + ">") if x.startswith("http") else x for x in m.groups()))
+
+
+def test_random_lines_agree_with_a_plain_regex(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    chars = st.sampled_from(list("ab#?'\"\\ .\t<>:_-@^é漢") + ["\\n", '\\"'])
+    text = st.lists(chars, max_size=12).map("".join)
+    iri = text.map(lambda t: "<http://x/" + t.replace(" ", "").replace("\t", "") + ">")
+    term = st.one_of(
+        iri,
+        text.map(lambda t: "http://x/" + t),
+        text.map(lambda t: "_:" + t),
+        text.map(lambda t: '"' + t + '"'),
+        st.tuples(text, st.sampled_from(["@en", "@EN-gb", "^^<http://t>", "", "@"])).map(lambda x: '"' + x[0] + '"' + x[1]),
+        text,
+    )
+    sep = st.sampled_from([" ", "  ", "\t", " \t ", ""])
+    end = st.sampled_from(["", " .", ".", " . ", " .\r", "\r", " . x", ".."])
+    line = st.tuples(st.sampled_from(["", " ", "#", "\t"]), term, sep, term, sep, term, end).map(lambda x: "".join(x))
+    samples: list[str] = []
+
+    @settings(max_examples=400, suppress_health_check=list(HealthCheck), deadline=None, derandomize=True)
+    @given(line)
+    def collect(s):
+        samples.append(s)
+
+    collect()
+    rule = _python_rule()
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(samples)], "n int, line string")
+    got = {r["n"]: r for r in parse_lines(df).collect()}
+    n_valid = 0
+    for i, s in enumerate(samples):
+        status, terms = _python_parse(s, rule)
+        row = got[i]
+        assert row["status"] == status, repr(s)
+        if terms is not None:
+            n_valid += 1
+            assert (row["s"], row["p"], row["o"]) == terms, repr(s)
+    assert n_valid > 20
