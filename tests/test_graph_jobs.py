@@ -166,3 +166,55 @@ def test_importance_and_dependence_formulas(spark, sf_small):
         mine = sorted((r for r in ranks if r.centroid == c), key=lambda r: r.rank)
         assert [r.rank for r in mine] == list(range(1, len(mine) + 1))
         assert [(-r.dependence, r["class"]) for r in mine] == sorted((-r.dependence, r["class"]) for r in mine)
+
+
+def test_routing_plan_by_hand(spark, sf_small):
+    from rdfloom.plans import layout, patterns
+
+    sizes = {r.cluster: r.n_triples for r in layout.cluster_sizes(spark, sf_small).collect()}
+    ents = {r.term: r.cluster for r in layout.locate_entities(spark, sf_small).collect()}
+    classes = {r["class"]: r.cluster for r in layout.locate_classes(spark, sf_small).collect()}
+    plan = {(r.query_id, r.pattern_no): r for r in layout.translate_queries(spark, sf_small).collect()}
+    rows = patterns.expand_prefixes(spark, sf_small).collect()
+    by_query: dict = {}
+    for r in rows:
+        by_query.setdefault(r.query_id, []).append(r)
+    for qid, pats in by_query.items():
+        typed = [(r.s, r.o) for r in pats if r.p == RDF_TYPE and r.s.startswith("?") and not r.o.startswith("?")]
+        for r in pats:
+            cands = set()
+            for t in (r.s, r.o):
+                if not t.startswith("?") and not t.startswith('"') and t in ents:
+                    cands.add(ents[t])
+            for var, cls in typed:
+                if var in (r.s, r.o) and cls in classes:
+                    cands.add(classes[cls])
+            want = min(cands, key=lambda c: (sizes.get(c, 0), c)) if cands else None
+            got = plan[(qid, r.pattern_no)]
+            assert got.cluster == want, (qid, r.pattern_no)
+            assert got.p == (None if r.p.startswith("?") else r.p)
+
+
+def test_closeness_weights_and_centroids_by_hand(spark, sf_small):
+    schema = [tuple(r) for r in loading.load_schema_triples(spark, sf_small).collect()]
+    n = len({x for s, _, o in schema for x in (s, o)})
+    card = {(r.s_class, r.p, r.o_class): r.n_objects / r.n_links
+            for r in graphs.class_pair_cardinality(spark, sf_small).collect()}
+
+    def closeness(s, p, o):
+        return (1 + n) / n + card.get((s, p, o), card.get((o, p, s), 0.0))
+
+    got = {(r.src, r.p, r.dst): r.closeness for r in partitioning.cardinality_closeness(spark, sf_small).collect()}
+    assert set(got) == set(schema)
+    for k, v in got.items():
+        assert v == pytest.approx(closeness(*k), rel=1e-9)
+    imp = {r["class"]: r.importance for r in partitioning.class_importance(spark, sf_small).collect()}
+    weights = sorted((r.src, r.p, r.dst, round(r.weight, 9)) for r in partitioning.weight_edges(spark, sf_small).collect())
+    want = sorted(
+        (a, p, b, round(imp[b] / closeness(a, p, b), 9))
+        for s, p, o in schema for a, b in ((s, o), (o, s))
+    )
+    assert weights == want
+    top = partitioning.top_classes(spark, sf_small).collect()
+    cands = sorted(((-v, c) for c, v in imp.items() if "http" in c))[: partitioning.K]
+    assert [(r.rank, r["class"]) for r in top] == [(i + 1, c) for i, (_, c) in enumerate(cands)]
