@@ -102,3 +102,20 @@ def test_pattern_order_does_not_change_answers(spark):
     assert expected == brute
     for perm in list(itertools.permutations(pats))[:6]:
         assert answers(list(perm)) == expected
+
+
+def test_prefix_expansion_rules(spark):
+    from rdfloom.plans.patterns import expand_prefixed_terms
+
+    prefixes = spark.createDataFrame(
+        [("ex", "http://x/"), (" ex ", "http://x/"), ("amb", "http://a/"), ("amb", "http://b/"), ("Up", "http://u/")],
+        "prefix string, namespace string",
+    )
+    terms = spark.createDataFrame(
+        [(1, "ex:a", "amb:b", "zz:c"), (2, "<ex:a>", '"ex:a"', "?ex:a"), (3, "_:ex", "up:x", "Up:x")],
+        "n int, s string, p string, o string",
+    )
+    got = {r.n: (r.s, r.p, r.o) for r in expand_prefixed_terms(terms, prefixes).collect()}
+    assert got[1] == ("<http://x/a>", "amb:b", "zz:c")
+    assert got[2] == ("<ex:a>", '"ex:a"', "?ex:a")
+    assert got[3] == ("_:ex", "up:x", "<http://u/x>")
