@@ -92,7 +92,7 @@ def _scan(index) -> object:
                 [("n_words", pa.int64()), ("n_hit", pa.int64()), ("hit_spans", pa.list_(pa.int32())),
                  ("items", pa.list_(pa.string()))]))
 
-    return scan
+    return scan.asNondeterministic()  # else filters on its result would run it again
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, part_bytes: int = PART_BYTES) -> DataFrame:
