@@ -12,21 +12,22 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from rdfloom.llm.tables import table, with_columns
+from rdfloom.llm.tables import table
 from rdfloom.llm.words import slices
 
 PIECE = 16_384
 _FIRST_WINDOW = 64
-_WORDS_KEPT = 300_000
+_WORDS_KEPT = 500_000
+_WORDS_AT_ONCE = 10_000
 
 
 class Encoder:
@@ -47,12 +48,21 @@ class Encoder:
         if not self.by_word:
             return [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
         split = [t.encode().split() for t in texts]
-        if len(self.words) > _WORDS_KEPT:
-            self.words = {}
-        new = list(set(chain.from_iterable(split)) - self.words.keys())
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.words.update((w, np.array(x.ids, np.int32).tobytes()) for w, x in zip(new, found, strict=True))
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, ws)), np.int32) for ws in split]
+        found = list(map(self.words.get, chain.from_iterable(split)))
+        if None in found:
+            if len(self.words) > _WORDS_KEPT:
+                self.words = {}
+            new = list({w for w, ids in zip(chain.from_iterable(split), found, strict=True) if ids is None})
+            for i in range(0, len(new), _WORDS_AT_ONCE):
+                some = new[i:i + _WORDS_AT_ONCE]
+                ids = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+                self.words.update((w, np.array(x.ids, np.int32).tobytes()) for w, x in zip(some, ids, strict=True))
+            found = [self.words[w] if ids is None else ids for w, ids in zip(chain.from_iterable(split), found, strict=True)]
+        each = iter(found)
+        return [np.frombuffer(b"".join(islice(each, len(ws))), np.int32) for ws in split]
+
+    def decode(self, ids: np.ndarray) -> str:
+        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
     def places(self, text: str, at: int = 0) -> list[tuple[int, int, int]]:
         """Token ids of a text with their first and last places, counted from ``at``."""
@@ -99,24 +109,29 @@ def _encoder(definition, kept: dict = {}) -> Encoder:
     return kept[key]
 
 
-def _id_lists(ids: list[np.ndarray]) -> pa.Array:
+_RESULT = StructType([StructField("token_ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
+
+
+def _result(encoder: Encoder, ids: list[np.ndarray], decoded: bool) -> pa.Array:
     ends = np.cumsum([0, *map(len, ids)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *ids]), pa.int32()))
+    tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *ids]), pa.int32()))
+    texts = pa.array([encoder.decode(x) if decoded else None for x in ids], pa.string())
+    return pa.StructArray.from_arrays([tokens, texts], ["token_ids", "decoded"])
 
 
-def _encode(definition):
-    @F.arrow_udf(ArrayType(IntegerType()))
+def _encode(definition, decoded: bool):
+    @F.arrow_udf(_RESULT)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(definition)
         for texts in batches:
-            parts = [_id_lists(encoder.encode(x.fill_null("").to_pylist())) for x in slices(texts)]
-            yield pa.concat_arrays(parts) if parts else _id_lists([])
+            parts = [_result(encoder, encoder.encode(x.fill_null("").to_pylist()), decoded) for x in slices(texts)]
+            yield pa.concat_arrays(parts) if parts else _result(encoder, [], decoded)
 
     return encode.asNondeterministic()  # so that it runs once for all uses of its result
 
 
-def _join(definition):
-    @F.arrow_udf(ArrayType(IntegerType()))
+def _join(definition, decoded: bool):
+    @F.arrow_udf(_RESULT)
     def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(definition)
         for groups in batches:
@@ -127,7 +142,7 @@ def _join(definition):
                     parts = [(a[0] + b[0], encoder.join(a[1], b[1], a[0] + b[0], len(a[0])))
                              for a, b in zip(parts[::2], parts[1::2], strict=True)]
                 out.append(parts[0][1])
-            yield _id_lists(out)
+            yield _result(encoder, out, decoded)
 
     return join.asNondeterministic()
 
@@ -138,49 +153,39 @@ def vocabulary(spark: SparkSession, path: str | None = None):
         return spark.sparkContext.broadcast(f.read())
 
 
-def encode(docs: DataFrame, definition, piece: int = PIECE) -> DataFrame:
+def encode(docs: DataFrame, definition, decoded: bool = False, piece: int = PIECE) -> DataFrame:
     """Add ``token_ids``, the tokens of each whole ``text``, without special tokens added.
 
-    A null or empty text has no tokens.  Every row gives one row, repeated ones
-    too; a column named ``token_ids`` is replaced.  Texts of up to ``piece``
-    characters are encoded where they are; only longer ones are dealt out.
+    With ``decoded``, add the text that the tokens give back, too; special
+    tokens are part of it.  A null or empty text has no tokens.  Every row
+    gives one row, repeated ones too; columns of these names are replaced.
+    Texts of up to ``piece`` characters are encoded where they are; only longer
+    ones are dealt out.
     """
+    added = ["token_ids", "decoded"][:1 + decoded]
+    columns = [c for c in docs.columns if c.lower() not in added]
     size = F.coalesce(F.length("text"), F.lit(0))
-    short = with_columns(docs.where(size <= piece), {"token_ids": _encode(definition)("text")})
+    short = docs.where(size <= piece).select(*[f"`{c}`" for c in columns], _encode(definition, decoded)("text").alias("_new"))
     # The number of pieces is the power of two that makes them short enough.
     pieces = F.pow(F.lit(2), F.ceil(F.log2(size / piece))).cast("int")
-    long = docs.where(size > piece).select(
-        F.monotonically_increasing_id().alias("id"), F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), "text", pieces.alias("n"))
+    rest = F.struct(F.lit(True).alias("_"), *[f"`{c}`" for c in columns if c != "text"])
+    long = docs.where(size > piece).select(F.monotonically_increasing_id().alias("id"), rest.alias("row"), "text", pieces.alias("n"))
     begin = F.floor(F.length("text") * F.col("k") / F.col("n")).cast("int")
     end = F.floor(F.length("text") * (F.col("k") + 1) / F.col("n")).cast("int")
-    dealt = (long.select("id", "text", "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("k"), F.col("row").dropFields("text").alias("row"))
+    dealt = (long.withColumn("k", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
              .select("id", "k", F.when(F.col("k") == 0, F.col("row")).alias("row"), F.col("text").substr(begin + 1, end - begin).alias("piece"))
-             .repartition("id", "k").withColumn("ids", _encode(definition)("piece")))
+             .repartition("id", "k").withColumn("ids", _encode(definition, False)("piece")["token_ids"]))
     joined = dealt.groupBy("id").agg(
         F.max_by("row", -F.col("k")).alias("row"), F.sort_array(F.collect_list(F.struct("k", "piece", "ids"))).alias("parts"))
-    text = F.concat_ws("", "parts.piece")
-    ids = _join(definition)("parts")
-    rest = joined.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns if c.lower() != "token_ids"], ids.alias("token_ids"))
-    return short.unionByName(rest)
-
-
-def decode(token_ids: str | Column, definition) -> Column:
-    """The text of a column of token ids, special tokens included."""
-
-    @F.arrow_udf(StringType())
-    def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _encoder(definition).tokenizer
-        for rows in batches:
-            yield pa.array([tokenizer.decode(x.values.to_numpy().tolist() if x.is_valid else [], skip_special_tokens=False) for x in rows], pa.string())
-
-    return text_of(token_ids)
+    whole = [F.concat_ws("", "parts.piece").alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in columns]
+    found = short.unionByName(joined.select(*whole, _join(definition, decoded)("parts").alias("_new")))
+    return found.select(*[f"`{c}`" for c in columns], *[F.col(f"_new.{c}") for c in added])
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of both."""
-    definition = vocabulary(spark)
-    found = encode(table(spark, data_dir, "documents").select("doc_id", "text"), definition)
+    found = encode(table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary(spark), decoded=True)
     return found.select(
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode("token_ids", definition), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
