@@ -214,3 +214,22 @@ def without(texts: pa.Array, spans: pa.Array, alphabet: Alphabet) -> pa.Array:
 def _text_start(w: Words, part: pa.Array, i: int) -> int:
     """Where text ``i`` starts in the bytes of its slice."""
     return int(pc.sum(pc.fill_null(pc.binary_length(part.slice(0, i)), 0)).as_py() or 0)
+
+
+def stretches(hashes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the words from each ``begin`` up to ``end``, wherever they stand."""
+    n = len(hashes)
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum(hashes * _power(_BASE, n), out=total[1:])
+    return mixed((total[end] - total[begin]) * _power(_inverse, max(n, 1))[begin] + (end - begin).astype(np.uint64))
+
+
+def least_place(values: np.ndarray, size: int) -> np.ndarray:
+    """For every run of ``size`` values, the place of the least one, the first of equals."""
+    packed = (values & ~np.uint64(0xFFFFFFFF)) | np.arange(len(values), dtype=np.uint64)
+    length = 1
+    while length < size:
+        step = min(length, size - length)
+        packed = np.minimum(packed[:len(packed) - step], packed[step:])
+        length += step
+    return (packed & np.uint64(0xFFFFFFFF)).astype(np.int64)
