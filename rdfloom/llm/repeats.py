@@ -12,7 +12,7 @@ its text becomes a de Bruijn graph over sampled places:
 3. Joined back to their places, nodes linked by unbranched edges are compacted
    into paths.  All windows inside a path stand wherever the path does.
 4. What is left are windows around the ends of paths.  Their words are looked up
-   in the source text and compared by a 128-bit hash.
+   in the source text and compared by a 96-bit hash.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from rdfloom.llm.words import EXACT, Words, least_place, marked, mixed, runs, sl
 
 WINDOW, ANCHOR = 35, 11
 _ANCHORS = "array<struct<place:int,next_place:int,node:bigint,before:bigint,after:bigint>>"
-_WINDOWS = "array<struct<place:int,first:bigint,second:bigint>>"
+_WINDOWS = "array<struct<place:int,first:bigint,second:int>>"
 
 
 def _anchors(w: Words, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,7 +74,7 @@ def _open_windows(window: int, anchor: int):
     def find(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         """Windows whose anchor repeats and that no path holds whole."""
         for texts, paths in batches:
-            out, done = [_lists(np.zeros(1), {"place": np.empty(0, np.int32), "first": np.empty(0, np.int64), "second": np.empty(0, np.int64)})], 0
+            out, done = [_lists(np.zeros(1), {"place": np.empty(0, np.int32), "first": np.empty(0, np.int64), "second": np.empty(0, np.int32)})], 0
             for part in slices(texts):
                 w = words(part, EXACT)
                 inside, at, _ = _anchors(w, window, anchor)
@@ -83,7 +83,7 @@ def _open_windows(window: int, anchor: int):
                 place = inside[left]
                 first, second = (runs(h, window)[place] if len(place) else np.empty(0, np.uint64) for h in (w.hashes, mixed(w.hashes + np.uint64(1))))
                 out.append(_lists(np.searchsorted(place, w.first), {
-                    "place": w.place()[place].astype(np.int32), "first": first.view(np.int64), "second": second.view(np.int64)}))
+                    "place": w.place()[place].astype(np.int32), "first": first.view(np.int64), "second": second.astype(np.uint32).view(np.int32)}))
                 done += len(part)
             yield pa.concat_arrays(out)
 
@@ -123,20 +123,27 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) ->
     and word after the last, in turn; spans may overlap), for texts that have
     any.  Texts that are null or shorter than a window have none.
     """
-    texts = docs.select("text").where("text is not null")
-    anchors = texts.select(_text_key().alias("text_key"), F.explode(_find_anchors(window, anchor)("text")).alias("a")).select("text_key", "a.*")
+    texts = docs.select("text").where("text is not null").withColumn("text_key", _text_key())
+    anchors = texts.withColumn("found", _find_anchors(window, anchor)("text")).select("text_key", F.inline("found"))
     paths = saved(_paths(saved(anchors, "repeat-anchors"), anchor), "repeat-paths")
     listed = paths.groupBy("text_key").agg(F.flatten(F.transform(
         F.sort_array(F.collect_list(F.struct("begin", "end"))), lambda x: F.array(x["begin"], x["end"]))).alias("paths"))
-    source = texts.withColumn("text_key", _text_key()).join(listed, "text_key")
-    unsure = saved(source.select("text_key", F.explode(_open_windows(window, anchor)("text", "paths")).alias("w")).select("text_key", "w.*"), "repeat-windows")
+    # Numbers of texts take less room than their digests.
+    listed = saved(listed.withColumn("text_id", F.monotonically_increasing_id()), "repeat-texts")
+    unsure = texts.join(listed, "text_key").withColumn("found", _open_windows(window, anchor)("text", "paths"))
+    unsure = saved(unsure.select("text_id", F.inline("found")), "repeat-windows")
     again = unsure.groupBy("first", "second").count().where("count > 1").drop("count")
     # Windows next to each other become one span.
-    places = unsure.join(again, ["first", "second"]).select("text_key", "place").distinct()
-    run = F.col("place") - F.row_number().over(Window.partitionBy("text_key").orderBy("place"))
-    found = places.withColumn("run", run).groupBy("text_key", "run").agg(F.min("place").alias("begin"), (F.max("place") + window).alias("end")).drop("run")
-    found = found.unionByName(paths.where(F.col("end") - F.col("begin") >= window).select("text_key", "begin", "end"))
-    return found.groupBy("text_key").agg(F.flatten(F.collect_list(F.array("begin", "end"))).alias("spans"))
+    places = unsure.join(again, ["first", "second"]).select("text_id", "place").distinct()
+    run = F.col("place") - F.row_number().over(Window.partitionBy("text_id").orderBy("place"))
+    found = places.withColumn("run", run).groupBy("text_id", "run").agg(F.min("place").alias("begin"), (F.max("place") + window).alias("end"))
+    spans = found.groupBy("text_id").agg(F.flatten(F.collect_list(F.array("begin", "end"))).alias("windows"))
+    none = F.array().cast("array<int>")
+    ends = F.filter(F.transform("paths", lambda x, i: F.struct(x.alias("begin"), F.get("paths", i + 1).alias("end"), (i % 2 == 0).alias("first"))),
+                    lambda x: x["first"] & (x["end"] - x["begin"] >= window))
+    long = F.flatten(F.transform(ends, lambda x: F.array(x["begin"], x["end"])))
+    both = listed.join(spans, "text_id", "left").select("text_key", F.concat(long, F.coalesce("windows", none)).alias("spans"))
+    return saved(both.where(F.size("spans") > 0), "repeats")
 
 
 def _removed():

@@ -61,6 +61,7 @@ class Words(NamedTuple):
         return np.arange(len(self.hashes)) - np.repeat(self.first[:-1], np.diff(self.first))
 
 
+@np.errstate(over="ignore")
 def mixed(x: np.ndarray) -> np.ndarray:
     """Every bit of ``x`` spread over all bits."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
