@@ -19,13 +19,13 @@ per round, from the deepest level to the sources.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rdfloom.sources.store import workspace
 
-MAX_LEVELS = 10_000
 # Levels between reliable checkpoints; levels in between are persisted.  Every
 # level by default: deep plans of persisted levels cost more to plan than the
 # checkpoint costs to write, and a lost executor then costs one level at most.
@@ -65,7 +65,7 @@ def bfs_levels(adj: DataFrame, sources: DataFrame) -> list[DataFrame]:
         F.col("source"), F.col("source").alias("node"), F.lit(0).alias("hops"), F.lit(1.0).alias("n_paths")
     ).distinct()
     levels = [materialize(level0, 0)[0]]
-    for d in range(1, MAX_LEVELS + 1):
+    for d in count(1):
         frontier = levels[-1]
         seen = frontier.select("source", "node")
         if len(levels) > 1:
@@ -82,7 +82,6 @@ def bfs_levels(adj: DataFrame, sources: DataFrame) -> list[DataFrame]:
         if rows == 0:
             return levels
         levels.append(nxt)
-    raise RuntimeError(f"breadth-first search did not finish within {MAX_LEVELS} levels")
 
 
 def union_levels(levels: list[DataFrame]) -> DataFrame:

@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rdfloom.functions.terms import RDF_TYPE
@@ -157,8 +157,7 @@ def match(triples: DataFrame, patterns: Sequence[Pattern], select: Sequence[str]
 
     if result is None:
         # Only ground patterns: one empty solution, kept if every triple exists.
-        spark = SparkSession.getActiveSession() or triples.sparkSession
-        result = spark.range(1).select()
+        result = sources[0].sparkSession.range(1).select()
     for i, pat in enumerate(patterns):
         if not any(is_var(t) for t in pat):
             result = result.join(exists_pattern(sources[i], pat), how="left_semi")

@@ -9,6 +9,8 @@ shortest paths, assignment rounds) checkpoint each round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,8 @@ from rdfloom.operators.centrality import materialize
 from rdfloom.operators.graph import symmetrize
 from rdfloom.operators.stats import minmax_expr
 
-MAX_ROUNDS = 10_000
-# Distances equal to this many decimals count as equal when breaking ties.
-DIST_DECIMALS = 9
+# Distances that differ by less than this share of them count as equal.
+TIE = 1e-9
 
 
 def class_importance(vertices: DataFrame, betweenness: DataFrame, frequency: DataFrame) -> DataFrame:
@@ -89,46 +90,56 @@ def weight_edges(schema_edges: DataFrame, cardinality: DataFrame, importance: Da
 _EDGE = "struct<src:string,p:string,dst:string>"
 
 
-def shortest_paths(weighted: DataFrame, sources: DataFrame) -> DataFrame:
-    """Least-weight distance, hops and one path from each source to each reachable vertex.
+def least_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Least total weight ``(source, node, dist)`` to every reachable vertex.
 
-    Bellman-Ford rounds over all sources at once: vertices whose best path
-    changed in the last round relax their out-edges; per (source, vertex) the
-    best candidate is the minimum of (rounded distance, hops, path text).
-    Returns ``(source, node, dist, hops, path)``.
+    Bellman-Ford rounds over all sources at once: vertices that came nearer in
+    the last round relax their out-edges, until none does.
     """
-    # The edges are read by every round: materialize them once.
-    edges, _ = materialize(weighted.select("src", "p", "dst", "weight"), 0)
-    start = sources.select(
-        F.col("source"), F.col("source").alias("node"), F.lit(0.0).alias("dist"), F.lit(0).alias("hops"),
-        F.array().cast(f"array<{_EDGE}>").alias("path"),
-    ).distinct()
-    best, _ = materialize(start, 0)
+    best, _ = materialize(sources.select("source", F.col("source").alias("node"), F.lit(0.0).alias("dist")).distinct(), 0)
     changed = best
-    for r in range(1, MAX_ROUNDS + 1):
-        cand = changed.join(edges, changed["node"] == edges["src"]).select(
-            "source", F.col("dst").alias("node"), (F.col("dist") + F.col("weight")).alias("dist"),
-            (F.col("hops") + 1).alias("hops"),
-            F.concat("path", F.array(F.struct(F.col("src"), F.col("p"), F.col("dst")))).alias("path"),
-        )
-        allrows = best.withColumn("_old", F.lit(True)).unionByName(cand.withColumn("_old", F.lit(False)))
-        # Prefer the existing row on a full tie so that a path never flaps.
-        key = F.struct(
-            F.round("dist", DIST_DECIMALS).alias("k_dist"), F.col("hops").alias("k_hops"),
-            (~F.col("_old")).cast("int").alias("k_new"), F.to_json("path").alias("k_path"),
-            F.col("dist"), F.col("path"), F.col("_old"),
-        )
-        merged = allrows.groupBy("source", "node").agg(F.min(key).alias("b")).select(
-            "source", "node", F.col("b.dist").alias("dist"), F.col("b.k_hops").alias("hops"),
-            F.col("b.path").alias("path"), F.col("b._old").alias("_old"),
-        )
-        merged, _ = materialize(merged, r)
-        new_changed = merged.where(~F.col("_old")).drop("_old")
-        best = merged.drop("_old")
-        changed, n_changed = materialize(new_changed, r)
+    for r in count(1):
+        near = changed.join(edges, changed["node"] == edges["src"]).select(
+            "source", F.col("dst").alias("node"), (F.col("dist") + F.col("weight")).alias("new"))
+        near = near.groupBy("source", "node").agg(F.min("new").alias("new"))
+        merged = best.join(near, ["source", "node"], "full").withColumn("nearer", F.col("new") < F.coalesce("dist", F.lit(float("inf"))))
+        merged, _ = materialize(merged.select(
+            "source", "node", F.least("dist", "new").alias("dist"), F.coalesce("nearer", F.lit(False)).alias("nearer")), r)
+        best = merged.drop("nearer")
+        changed, n_changed = materialize(merged.where("nearer").drop("nearer"), r)
         if n_changed == 0:
             return best
-    raise RuntimeError(f"shortest paths did not converge within {MAX_ROUNDS} rounds")
+
+
+def shortest_paths(weighted: DataFrame, sources: DataFrame) -> DataFrame:
+    """Least-weight distance, fewest hops and one path from each source to each reachable vertex.
+
+    Once the least distances are known, an edge lies on a shortest path if it
+    accounts for the difference of its ends' distances, within ``TIE``.  A
+    breadth-first search over those edges finds the paths with fewest hops; of
+    several, the one whose text comes first is taken.  Returns ``(source, node,
+    dist, hops, path)``.
+    """
+    # The edges are read by every round: materialize them once.
+    edges, _ = materialize(weighted.select("src", "p", "dst", "weight"), 0)
+    dist = least_distances(edges, sources)
+    ends = dist.select("source", F.col("node").alias("dst"), F.col("dist").alias("at_dst"))
+    tight = dist.withColumnRenamed("node", "src").join(edges, "src").join(ends, ["source", "dst"]).where(
+        F.col("dist") + F.col("weight") - F.col("at_dst") <= TIE * F.abs("at_dst"))
+    tight, _ = materialize(tight.select("source", "src", "p", "dst"), 0)
+    level = sources.select("source", F.col("source").alias("node"), F.lit(0).alias("hops"), F.array().cast(f"array<{_EDGE}>").alias("path")).distinct()
+    level, _ = materialize(level, 0)
+    found = level
+    for r in count(1):
+        step = level.withColumnRenamed("node", "src").join(tight, ["source", "src"]).join(
+            found.select("source", F.col("node").alias("dst")), ["source", "dst"], "left_anti")
+        path = F.concat("path", F.array(F.struct("src", "p", "dst")))
+        step = step.select("source", F.col("dst").alias("node"), path.alias("path")).groupBy("source", "node").agg(
+            F.min(F.struct(F.to_json("path").alias("text"), "path")).alias("b"))
+        level, rows = materialize(step.select("source", "node", F.lit(r).alias("hops"), F.col("b.path").alias("path")), r)
+        if rows == 0:
+            return dist.join(found, ["source", "node"]).select("source", "node", "dist", "hops", "path")
+        found, _ = materialize(found.unionByName(level), r)
 
 
 def dependence(paths: DataFrame, importance: DataFrame, centroids: DataFrame) -> DataFrame:
@@ -167,10 +178,9 @@ def assign_classes(dep: DataFrame, paths: DataFrame, centroids: DataFrame, load:
     The cluster accepts the longest prefix in which every proposal keeps its
     load below ``cap``, costs nothing, or is its first acceptance ever.  An
     accepted class joins with every class on its path (replication).  Classes
-    left after k rounds go to the reachable cluster with the lowest resulting
-    load, ties by cluster number.  Returns ``(class, cluster)``.
+    left after k rounds go, in order, to the reachable cluster with the lowest
+    resulting load, ties by cluster number.  Returns ``(class, cluster)``.
     """
-    spark = dep.sparkSession
     # Inputs read by every round are materialized once.
     cents, _ = materialize(
         centroids.select(F.col("class").alias("centroid"), (F.col("rank") - 1).cast("int").alias("cluster")), 0
@@ -233,19 +243,19 @@ def assign_classes(dep: DataFrame, paths: DataFrame, centroids: DataFrame, load:
             j,
         )
 
-    left = dep.select("class", "centroid").join(assigned.select("class").distinct(), "class", "left_anti")
-    if not left.isEmpty():
-        options = (
-            left.join(cents, "centroid")
-            .join(cluster_loads(assigned), "cluster", "left")
-            .join(loads, "class", "left")
-            .select(
-                "class", "cluster",
-                (F.coalesce("cl_load", F.lit(0.0)) + F.coalesce("load", F.lit(0.0))).alias("after"),
-            )
-        )
-        pick = options.groupBy("class").agg(F.min(F.struct("after", "cluster")).alias("b")).select(
-            "class", F.col("b.cluster").alias("cluster")
-        )
-        assigned = assigned.unionByName(pick)
-    return assigned.select("class", F.col("cluster").cast("int").alias("cluster")).distinct()
+    reach = dep.select("class", "centroid").join(cents, "centroid").select("class", "cluster").join(loads, "class", "left")
+    reach, _ = materialize(reach.withColumn("load", F.coalesce("load", F.lit(0.0))), 0)
+    for r in count(1):
+        left = reach.join(assigned.select("class").distinct(), "class", "left_anti")
+        after = left.join(cluster_loads(assigned), "cluster", "left").withColumn("after", F.coalesce("cl_load", F.lit(0.0)) + F.col("load"))
+        options = after.groupBy("class", "load").agg(F.sort_array(F.collect_list(F.struct("after", "cluster"))).alias("o"))
+        # A class joins if it would still pick this cluster once those before it are in.
+        before = F.sum("load").over(Window.partitionBy("cluster").orderBy("class").rowsBetween(Window.unboundedPreceding, -1))
+        chosen = options.select("class", "load", F.col("o")[0]["cluster"].alias("cluster"), F.col("o")[0]["after"].alias("after"), F.get("o", F.lit(1))["after"].alias("next"))
+        chosen = chosen.withColumn("before", before)
+        joins = F.col("before").isNull() | F.col("next").isNull() | (F.col("after") + F.col("before") <= F.col("next"))
+        first = F.min(F.when(~joins, F.col("class"))).over(Window.partitionBy("cluster"))
+        picked, rows = materialize(chosen.withColumn("stop", first).where("stop is null or class < stop").select("class", "cluster"), r)
+        if rows == 0:
+            return assigned.select("class", F.col("cluster").cast("int").alias("cluster")).distinct()
+        assigned, _ = materialize(assigned.unionByName(picked), r)

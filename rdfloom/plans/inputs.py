@@ -17,11 +17,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rdfloom.sources.ntriples import LINE_RE, REJECTED, VALID, parse_lines, triples_of
+from rdfloom.sources.ntriples import LINE_RE, REJECTED, SKIPPED, parse_lines, triples_of
 from rdfloom.sources.store import fingerprint, run_stage, saved_parquet, workspace
 
-_work_dirs: dict[tuple[str, str, tuple[str, ...]], str] = {}
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -32,13 +30,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def work_dir(spark: SparkSession, data_dir: str, *names: str) -> str:
-    """Folder for tables derived from the given inputs of ``data_dir``."""
-    root = workspace(spark)
-    key = (root, data_dir, names)
-    if key not in _work_dirs:
-        digest = fingerprint(spark, *[table_path(data_dir, n) for n in names])
-        _work_dirs[key] = f"{root}/{'-'.join(names)}-{digest}"
-    return _work_dirs[key]
+    """Folder for tables derived from the given inputs of ``data_dir``, as their files are now."""
+    digest = fingerprint(spark, *[table_path(data_dir, n) for n in names])
+    return f"{workspace(spark)}/{'-'.join(names)}-{digest}"
 
 
 def table_home(spark: SparkSession, data_dir: str, *names: str) -> str:
@@ -60,52 +54,38 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
+PROVENANCE = ("file", "line_no", "ingested_at", "line")
+
+
 def load_outputs(parsed: DataFrame) -> DataFrame:
     """The triple set and the quarantine as one table with a ``kind`` column.
 
     Triples (``kind = 'triple'``) keep s, p, o; rejected lines (``kind =
-    'rejected'``) keep their provenance.  Both are deduplicated in the same
-    shuffle: rows are range-partitioned on (kind, p, o, s) and duplicates
-    dropped inside each range, so each output file covers a narrow range of
-    predicates and objects and a pattern's filter skips most files.  The
-    number of ranges follows the shuffle settings; adaptive execution merges
-    ranges that turn out small.
+    'rejected'``) keep their provenance.  Repeated rows are reduced where they
+    are read, before anything is shuffled, so a triple that many lines repeat
+    costs no more than others.  What is left is range-partitioned, so each
+    output file covers a narrow range of predicates and objects and a pattern's
+    filter skips most files.
     """
-    prov = ["file", "line_no", "ingested_at", "line"]
-    triples = parsed.where(F.col("status") == VALID).select(
-        F.lit("triple").alias("kind"), "s", "p", "o", *[F.lit(None).cast(parsed.schema[c].dataType).alias(c) for c in prov]
-    )
-    rejected = parsed.where(F.col("status") == REJECTED).select(
-        F.lit("rejected").alias("kind"), *[F.lit(None).cast("string").alias(c) for c in ("s", "p", "o")], *prov
-    )
+    rejected = F.col("status") == REJECTED
+    rows = parsed.where(F.col("status") != SKIPPED).select(
+        F.when(rejected, "rejected").otherwise("triple").alias("kind"), "s", "p", "o",
+        *[F.when(rejected, F.col(c)).alias(c) for c in PROVENANCE]).distinct()
     keys = ["kind", "p", "o", "s", "file", "line_no", "ingested_at"]
-    return (
-        triples.unionByName(rejected)
-        .repartitionByRange("kind", "p", "o", "s", "file", "line_no", "ingested_at")
-        .dropDuplicates(keys)
-        .sortWithinPartitions("kind", "p", "o", "s")
-    )
+    return rows.repartitionByRange(*keys).dropDuplicates(keys).sortWithinPartitions("kind", "p", "o", "s")
 
 
 def _load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved output of the instance load (triples and quarantine), written once."""
     base = work_dir(spark, data_dir, "nt_lines")
+    lines = table(spark, data_dir, "nt_lines")
 
     def write(folder: str) -> None:
-        lines = table(spark, data_dir, "nt_lines")
-        load_outputs(parse_lines(spread(lines))).write.partitionBy("kind").parquet(folder)
-
-    return spark.read.parquet(run_stage(spark, base + "/load", write))
-
+        load_outputs(parse_lines(lines)).write.partitionBy("kind").parquet(folder)
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer partitions than cores.
-
-    A large input has many more splits than cores and is left as it is; a
-    small file stored as a single row group would otherwise parse in one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    # An input without lines leaves no file to take the columns from.
+    kinds = [(c, "string") for c in ("s", "p", "o")] + [(c, lines.schema[c].dataType.simpleString()) for c in PROVENANCE] + [("kind", "string")]
+    return spark.read.schema(", ".join(f"{c} {t}" for c, t in kinds)).parquet(run_stage(spark, base + "/load", write))
 
 
 def instance_triples(spark: SparkSession, data_dir: str) -> DataFrame:

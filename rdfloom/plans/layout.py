@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rdfloom.operators import layout as lay
-from rdfloom.operators.matching import match
+from rdfloom.operators.matching import variables_of
 from rdfloom.plans.inputs import TRIPLES_SQL, instance_triples, table, work_dir
 from rdfloom.plans.patterns import expanded_patterns, workload
 from rdfloom.plans.workload import BINDINGS_SCHEMA, plan_all, query_bindings, query_count, solution_counts, union_all
@@ -177,7 +177,8 @@ def translate_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routing_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The saved routing plan, with the storage key of each constant predicate."""
-    return spark.read.parquet(folder).select("query_id", F.col("pattern_no").cast("int"), "cluster", "p", "p_key")
+    schema = "pattern_no int, cluster int, p string, p_key string, query_id string"
+    return spark.read.schema(schema).parquet(folder).select("query_id", "pattern_no", "cluster", "p", "p_key")
 
 
 def _routing_folder(spark: SparkSession, data_dir: str) -> str:
@@ -186,18 +187,12 @@ def _routing_folder(spark: SparkSession, data_dir: str) -> str:
     return completed_attempt(spark, work_dir(spark, data_dir, "nt_lines", INDEX_TABLE, "bgp_patterns", "prefixes") + "/routing")
 
 
-_scans: dict[tuple[str, str], dict[str, list[DataFrame]]] = {}
-
-
 def routed_scans(spark: SparkSession, data_dir: str, path: str) -> dict[str, list[DataFrame]]:
     """Per query, one scan per pattern reading only its routed slice.
 
     The routing plan is a handful of numbers per query, read to the driver to
     build scans whose folder filters Spark can prune on.
     """
-    key = (path, work_dir(spark, data_dir, "bgp_patterns", "prefixes"))
-    if key in _scans:
-        return _scans[key]
     plan = {}
     for r in routing_plan(spark, _routing_folder(spark, data_dir)).collect():
         plan[(r["query_id"], r["pattern_no"])] = (r["cluster"], r["p"], r["p_key"])
@@ -206,7 +201,6 @@ def routed_scans(spark: SparkSession, data_dir: str, path: str) -> dict[str, lis
     for r in sorted(plan):
         cluster, pred, key = plan[r]
         scans.setdefault(r[0], []).append(slice_of(base, cluster, pred, key=key).select("s", "p", "o"))
-    _scans[key] = scans
     return scans
 
 
@@ -238,18 +232,18 @@ def run_query_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_query_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workload query answered from the layout and exported as its own CSV folder."""
-    path = layout_path(spark, data_dir)
-    scans = routed_scans(spark, data_dir, path)
     base = work_dir(spark, data_dir, "nt_lines", INDEX_TABLE, "bgp_patterns", "prefixes") + "/exports"
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-
-    def export(q):
-        df, variables = match(None, q.patterns, q.select, scans=scans[q.query_id])
-        export_csv(df, variables, f"{base}/{stamp}/{q.query_id}")
-        return query_bindings(None, q, scans=scans[q.query_id])
-
-    frames = plan_all(export, workload(spark, data_dir))
-    return union_all(frames, spark, BINDINGS_SCHEMA)
+    # All queries run once; the files and the result are made from their saved answers.
+    saved = f"{base}/{stamp}/answers"
+    layout_answers(spark, data_dir).write.parquet(saved)
+    answers = spark.read.schema(BINDINGS_SCHEMA).parquet(saved)
+    for q in workload(spark, data_dir):
+        known = variables_of(q.patterns)
+        variables = known if q.select is None else [v for v in q.select if v in known]
+        rows = answers.where(F.col("query_id") == q.query_id)
+        export_csv(rows.select(F.lit(True).alias("_"), *[F.col("bindings")[v].alias(f"v{i}") for i, v in enumerate(variables)]), variables, f"{base}/{stamp}/{q.query_id}")
+    return answers
 
 
 _PLACED_FINAL = (

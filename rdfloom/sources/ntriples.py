@@ -63,13 +63,14 @@ def parse_lines(lines: DataFrame, col: str = "line") -> DataFrame:
     The line pattern runs once per line: a matching line is rewritten to a
     marker followed by its three terms joined by single spaces.  Subject and
     predicate never contain a space, so splitting at the first two spaces
-    recovers the terms, and the object keeps any spaces of a literal.
+    recovers the terms, and the object keeps any spaces of a literal.  The
+    result passes through a generator, which Spark doesn't copy into the
+    expressions and filters that use it.
     """
     cleaned = F.col("_clean")
     skipped = (cleaned == "") | cleaned.startswith("#")
-    out = lines.withColumn("_clean", clean_line(F.col(col))).withColumn(
-        "_packed", F.when(~skipped, F.regexp_replace(cleaned, LINE_RE, _MATCHED + "$1 $2 $3"))
-    )
+    packed = F.when(~skipped, F.regexp_replace(cleaned, LINE_RE, _MATCHED + "$1 $2 $3"))
+    out = lines.withColumn("_clean", clean_line(F.col(col))).withColumn("_packed", F.explode(F.array(packed)))
     matched = F.col("_packed").startswith(_MATCHED) & ~cleaned.startswith(_MATCHED)
     status = F.when(skipped, F.lit(SKIPPED)).when(matched, F.lit(VALID)).otherwise(F.lit(REJECTED))
     out = out.withColumn("status", status).withColumn(
@@ -86,7 +87,7 @@ def triples_of(parsed: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw N-Triples text files as a ``line`` column (with ``file``, ``line_no``)."""
+    """Raw N-Triples text files as a ``line`` column, with the ``file`` of each."""
     df = spark.read.text(path, wholetext=False)
     return df.select(
         F.input_file_name().alias("file"),

@@ -7,24 +7,26 @@ deleted or overwritten: the next attempt writes to a fresh sibling
 (``attempt-1``, ``attempt-2``, ...) and readers take the first complete one.
 
 Derived tables of an input are kept under the session's checkpoint folder
-(``spark.checkpoint.dir``), which on a cluster names shared storage.  When it
-is unset, a folder under the SQL warehouse is used and registered as the
-checkpoint folder, so that iterative jobs can cut their lineage too.  The
-session setting ``rdfloom.namespace`` keeps the tables of one run apart.
+(``spark.checkpoint.dir``), which on a cluster must name shared storage; without
+it, jobs stop with an error there.  A local session falls back to a folder under
+its SQL warehouse, registered as the checkpoint folder so that iterative jobs can
+cut their lineage too.  The session setting ``rdfloom.namespace`` keeps the tables of one run apart.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-_MAX_ATTEMPTS = 50
 # Version of the saved-table formats; bumped when a stage's meaning changes so
 # that tables written by an older release are not reused.
-FORMAT_VERSION = "v2"
+FORMAT_VERSION = "v3"
 # Optional session setting that keeps one run's saved tables apart from others.
 NAMESPACE_CONF = "rdfloom.namespace"
 
@@ -32,9 +34,12 @@ NAMESPACE_CONF = "rdfloom.namespace"
 def workspace(spark: SparkSession) -> str:
     """Root folder for saved derived tables and checkpoints."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.getCheckpointDir():
+        # Spark adds a folder of its own for each session: its parent is the one that was set.
+        root = spark.sparkContext.getCheckpointDir().rstrip("/").rpartition("/")[0]
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_rdfloom_work"
     if not spark.sparkContext.getCheckpointDir():
@@ -58,25 +63,24 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
 
     Each file is named with its length and modification time (file metadata
     only; contents are not read), so an added, removed or rewritten file
-    gives a new fingerprint.
+    gives a new fingerprint.  One row comes back, however many files there are.
     """
-    names: list[str] = []
+    digest = F.xxhash64("path", "length", "modificationTime")
+    parts = []
     for p in paths:
-        names.append(p)
-        files = spark.read.format("binaryFile").load(p).select("path", "length", "modificationTime").collect()
-        names.extend(sorted(f"{r['path']}|{r['length']}|{r['modificationTime']}" for r in files))
-    return hashlib.sha256("\n".join(names).encode("utf-8")).hexdigest()[:20]
+        files = spark.read.format("binaryFile").load(p).agg(F.count("*"), F.bit_xor(digest), F.sum(F.pmod(digest, F.lit(1 << 40))))
+        parts.append("|".join(map(str, (p, *files.first()))))
+    return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()[:20]
 
 
 def completed_attempt(spark: SparkSession, base: str) -> str | None:
     """Folder of the first complete attempt of a stage, or None."""
-    for n in range(_MAX_ATTEMPTS):
+    for n in count():
         attempt = f"{base}/attempt-{n}"
         if path_exists(spark, attempt + "/_SUCCESS"):
             return attempt
         if not path_exists(spark, attempt):
             return None
-    return None
 
 
 def run_stage(spark: SparkSession, base: str, write: Callable[[str], None]) -> str:
@@ -84,7 +88,7 @@ def run_stage(spark: SparkSession, base: str, write: Callable[[str], None]) -> s
 
     Returns the folder holding the stage's output.
     """
-    for n in range(_MAX_ATTEMPTS):
+    for n in count():
         attempt = f"{base}/attempt-{n}"
         if path_exists(spark, attempt + "/_SUCCESS"):
             return attempt
@@ -100,11 +104,11 @@ def run_stage(spark: SparkSession, base: str, write: Callable[[str], None]) -> s
                     return attempt
                 continue
             return attempt
-    raise RuntimeError(f"too many failed attempts under {base}")
 
 
 def saved_parquet(spark: SparkSession, base: str, build: Callable[[], DataFrame],
-                  prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                  prepare: Callable[[DataFrame], DataFrame] | None = None,
+                  schema: StructType | str | None = None) -> DataFrame:
     """Write ``build()`` as Parquet under ``base`` once and return it read back."""
 
     def write(folder: str) -> None:
@@ -113,4 +117,5 @@ def saved_parquet(spark: SparkSession, base: str, build: Callable[[], DataFrame]
             df = prepare(df)
         df.write.mode("errorifexists").parquet(folder)
 
-    return spark.read.parquet(run_stage(spark, base, write))
+    folder = run_stage(spark, base, write)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(folder)

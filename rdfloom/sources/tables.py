@@ -27,10 +27,11 @@ def export_csv(solutions: DataFrame, variables: Sequence[str], path: str) -> Non
     """Write positional solution columns ``v0..`` as CSV with a header.
 
     Every field is quoted and quotes are doubled, so literals with quotes,
-    commas and newlines survive a round trip.
+    commas and newlines survive a round trip.  Solutions without variables have
+    one column, ``exists``, with a row for each.
     """
     names = header_names(variables)
-    out = solutions.select(*[F.col(f"v{i}").alias(n) for i, n in enumerate(names)])
+    out = solutions.select(*[F.col(f"v{i}").alias(n) for i, n in enumerate(names)] or [F.lit(True).alias("exists")])
     (
         out.write.mode("errorifexists")
         .option("header", True)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rdfloom.functions.terms import RDF_TYPE, predicate_key
 from rdfloom.operators import layout as lay
-from rdfloom.plans.inputs import TRIPLES_SQL, rejected_lines, spread, table, table_home, table_path, work_dir
+from rdfloom.plans.inputs import TRIPLES_SQL, rejected_lines, table, table_home, table_path
 from rdfloom.plans.layout import placement_sql
 from rdfloom.sources.layout import read_layout, write_layout
 from rdfloom.sources.ntriples import VALID, parse_lines
@@ -71,7 +71,7 @@ def start_triple_stream(spark: SparkSession, lines_path: str, out: str) -> None:
 
 def stream_load_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming ingest of the instance lines; returns the accumulated distinct triples."""
-    out = work_dir(spark, data_dir, "nt_lines") + "/stream_ingest"
+    out = table_home(spark, data_dir, "nt_lines") + "/stream_ingest"
     start_triple_stream(spark, table_path(data_dir, "nt_lines"), out)
     return spark.read.schema("s string, p string, o string").parquet(f"{out}/triples")
 
@@ -92,7 +92,7 @@ def stream_class_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     stateful aggregation, and each micro-batch writes the complete counts as
     a snapshot; the result is the latest snapshot.
     """
-    out = work_dir(spark, data_dir, "nt_lines") + "/stream_class_sizes"
+    out = table_home(spark, data_dir, "nt_lines") + "/stream_class_sizes"
     parsed = parse_lines(line_stream(spark, table_path(data_dir, "nt_lines")))
     pairs = parsed.where((F.col("status") == VALID) & (F.col("p") == F.lit(RDF_TYPE))).select(
         F.col("s").alias("term"), F.col("o").alias("class")
@@ -146,7 +146,7 @@ def saved_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     if n == 0 or not pending.isEmpty():
         todo = pending.checkpoint(eager=True)
         fresh = lines.join(todo, ["file", "ingested_at"], "left_semi")
-        run_stage(spark, f"{base}/batch-{n}", lambda f: delivery_triples(spread(fresh)).write.parquet(f))
+        run_stage(spark, f"{base}/batch-{n}", lambda f: delivery_triples(fresh).write.parquet(f))
         saved_parquet(spark, f"{base}/list-{n}", lambda: todo.coalesce(1))
         n += 1
     batches = [spark.read.parquet(completed_attempt(spark, f"{base}/batch-{i}")) for i in range(n)]
