@@ -11,7 +11,7 @@ from rdfloom.functions.terms import (
     strip_brackets as strip_term,
     triple_kind,
 )
-from rdfloom.plans.inputs import TRIPLES_SQL, instance_triples, quarantine, schema_triples, table
+from rdfloom.plans.inputs import TRIPLES_SQL, instance_triples, quarantine, schema_triples, table, table_path
 from rdfloom.sources.ntriples import REJECTED, SKIPPED, VALID, parse_lines
 
 
@@ -38,6 +38,21 @@ FROM parsed_lines WHERE status = 'rejected'
 GROUP BY file, line_no, ingested_at"""
 
 
+def import_text(spark: SparkSession, instances: str, ontology: str, data_dir: str) -> None:
+    """Make a new dataset folder from N-Triples text files, compressed or not.
+
+    ``instances`` and ``ontology`` are files, folders or patterns.  A file's
+    modification time counts as its delivery.  Line numbers rise within a file
+    but may leave gaps.
+    """
+    number = F.monotonically_increasing_id().alias("line_no")
+    changed = F.col("_metadata.file_modification_time")
+    spark.read.text(instances).select(
+        F.col("_metadata.file_path").alias("file"), number, F.col("value").alias("line"),
+        changed.alias("file_time"), changed.alias("ingested_at")).write.parquet(table_path(data_dir, "nt_lines"))
+    spark.read.text(ontology).select(number, F.col("value").alias("line")).write.parquet(table_path(data_dir, "schema_lines"))
+
+
 def load_schema_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the ontology lines into its distinct triples, with the instance line rules."""
     return schema_triples(spark, data_dir)

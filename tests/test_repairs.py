@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 from rdfloom.operators import partition
-from rdfloom.plans import layout, loading, workload
+from rdfloom.plans import layout, loading, partitioning, workload
 from rdfloom.plans.inputs import load_outputs
 from rdfloom.sources.ntriples import parse_lines
 
@@ -67,3 +67,17 @@ def test_leftover_classes_spread_over_clusters(spark):
     found = partition.assign_classes(dep, paths, cents, load, 1.0, 2)
     assert found.count() == 8
     assert [r.n for r in found.groupBy("cluster").agg(F.count("*").alias("n")).collect()] == [4, 4]
+
+
+def test_from_text_files_to_an_answer(spark, tmp_path):
+    kind = "<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>"
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.nt").write_text(f"<a> {kind} <A> .\n<b> {kind} <B> .\n# note\n<a> <knows> <b> .\nbroken\nalso broken\n")
+    (tmp_path / "in/b.nt").write_text("<b> <name> \"B\" .\n")
+    (tmp_path / "ontology.nt").write_text("<A> <knows> <B> .\n<B> <in> <C> .\n")
+    d = f"{tmp_path}/data"
+    loading.import_text(spark, f"{tmp_path}/in", f"{tmp_path}/ontology.nt", d)
+    assert loading.rejected_triple_lines(spark, d).count() == 2
+    found = partitioning.ask(spark, d, [("?x", "<knows>", "?y"), ("?y", "<name>", "?n")], ["?x", "?n"], k=2)
+    assert [r.bindings for r in found.collect()] == [{"?x": "<a>", "?n": '"B"'}]
+    assert {r.cluster for r in partitioning.partition_graph(spark, d, 2).collect()} <= {0, 1, 2}
