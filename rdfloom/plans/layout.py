@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rdfloom.functions.terms import is_literal, is_variable, predicate_key
 from rdfloom.operators import layout as lay
 from rdfloom.operators.matching import variables_of
 from rdfloom.plans.inputs import TRIPLES_SQL, instance_triples, table, work_dir
@@ -187,20 +188,46 @@ def _routing_folder(spark: SparkSession, data_dir: str) -> str:
     return completed_attempt(spark, work_dir(spark, data_dir, "nt_lines", INDEX_TABLE, "bgp_patterns", "prefixes") + "/routing")
 
 
+def prune_variable_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For patterns with a variable predicate, the predicates whose slices can hold a match.
+
+    The entity-predicate index lists what a typed entity or a class has as
+    subject and as object, so such a pattern need not read its whole cluster.
+    A null predicate stands for all: the pattern names no term, or one that the
+    index doesn't cover.
+    """
+    base = work_dir(spark, data_dir, "nt_lines", INDEX_TABLE) + "/entity_predicate_index"
+    index = saved_parquet(spark, base, lambda: entity_predicate_index(spark, data_dir))
+    patterns = expanded_patterns(spark, data_dir).where(is_variable("p")).select("query_id", F.col("pattern_no").cast("int"), "s", "o")
+    named = F.when(~is_variable("s"), F.struct(F.col("s").alias("term"), F.lit("s").alias("role"))).when(
+        ~is_variable("o") & ~is_literal("o"), F.struct(F.col("o").alias("term"), F.lit("o").alias("role")))
+    plan = translate_queries(spark, data_dir).drop("p")
+    asked = patterns.join(plan, ["query_id", "pattern_no"]).select("query_id", "pattern_no", "cluster", named.alias("x")).select("*", "x.term", "x.role").drop("x")
+    listed = index.join(asked.select("term").distinct(), "term", "left_semi")
+    known = listed.select("term").distinct().withColumn("known", F.lit(True))
+    places = listed.select("term", "role", "p", F.col("cluster").alias("at"))
+    found = asked.join(places, ["term", "role"]).where(F.col("cluster").isNull() | (F.col("cluster") == F.col("at")))
+    rest = asked.join(known, "term", "left").where("known is null").withColumn("p", F.lit(None).cast("string"))
+    columns = ["query_id", "pattern_no", "cluster", "p"]
+    return found.select(*columns).distinct().unionByName(rest.select(*columns))
+
+
 def routed_scans(spark: SparkSession, data_dir: str, path: str) -> dict[str, list[DataFrame]]:
     """Per query, one scan per pattern reading only its routed slice.
 
     The routing plan is a handful of numbers per query, read to the driver to
     build scans whose folder filters Spark can prune on.
     """
-    plan = {}
-    for r in routing_plan(spark, _routing_folder(spark, data_dir)).collect():
-        plan[(r["query_id"], r["pattern_no"])] = (r["cluster"], r["p"], r["p_key"])
-    scans: dict[str, list[DataFrame]] = {}
     base = read_layout(spark, path)
-    for r in sorted(plan):
-        cluster, pred, key = plan[r]
-        scans.setdefault(r[0], []).append(slice_of(base, cluster, pred, key=key).select("s", "p", "o"))
+    possible: dict[tuple[str, int], list[str | None]] = {}
+    for r in prune_variable_predicates(spark, data_dir).select("query_id", "pattern_no", F.when(F.col("p").isNotNull(), predicate_key("p")).alias("p_key")).collect():
+        possible.setdefault((r.query_id, r.pattern_no), []).append(r.p_key)
+    scans: dict[str, list[DataFrame]] = {}
+    for r in sorted(routing_plan(spark, _routing_folder(spark, data_dir)).collect(), key=lambda r: (r.query_id, r.pattern_no)):
+        part = slice_of(base, r.cluster, r.p, key=r.p_key)
+        if r.p is None and None not in (keys := possible.get((r.query_id, r.pattern_no), [])):
+            part = part.where(F.col("p_key").isin(keys))
+        scans.setdefault(r.query_id, []).append(part.select("s", "p", "o"))
     return scans
 
 
