@@ -26,7 +26,7 @@ from rdfloom.llm.words import slices
 
 PIECE = 16_384
 _FIRST_WINDOW = 64
-_WORDS_KEPT = 500_000
+_WORDS_KEPT = 200_000
 _WORDS_AT_ONCE = 10_000
 
 

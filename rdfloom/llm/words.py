@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 _ODD = 0x9E3779B97F4A7C15
 _BASE = 0xD1342543DE82EF95
 _WORDS_AT_ONCE = 1 << 16
-_BYTES_AT_ONCE = 1 << 22
+_BYTES_AT_ONCE = 1 << 21
 
 _byte = np.arange(256)
 _folded = np.where((_byte >= 65) & (_byte <= 90), _byte + 32, _byte)
