@@ -4,8 +4,9 @@ Text that belongs to an article stands under few tag paths, in long runs with
 punctuation; menus and links stand under others, in short ones.  For each
 root-to-leaf tag path of a page, text length and punctuation marks per text
 node are taken, smoothed over neighbouring nodes and multiplied.  The nodes
-above a threshold point to the element that holds the article.  Its text is
-returned whole, but for parts that are marked as something else.
+above a threshold are the article's, and point to the elements that hold it.
+Their text is returned whole, with the headings above it and what stands
+between them, but for link lists there and parts marked as something else.
 """
 
 from __future__ import annotations
@@ -45,6 +46,10 @@ _ATTRIBUTE = re.compile(r"([a-z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)
 #: Start tags that end an open element of the same row.
 _ENDS = {t: {t} for t in ("li", "option", "tr", "td", "th")} | {"dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
 _PUNCTUATION = re.compile(r"[.,;:!?…。、！？]")
+_HEADING = re.compile(r"/h[1-6](?:/|$)")
+_LINK = re.compile(r"/a(?:/|$)")
+#: Score of a path with plain sentences.  It is enough, however long the other texts of a page are.
+_SENTENCES = 150
 
 
 class Node(NamedTuple):
@@ -126,6 +131,44 @@ def path_scores(nodes: list[Node]) -> np.ndarray:
     return length * (1 + marks)
 
 
+def _article(nodes: list[Node], names: dict[int, str], chosen: list[Node]) -> list[Node]:
+    """All nodes of the article that the ``chosen`` ones belong to."""
+    held: dict[int, int] = defaultdict(int)
+    for x in chosen:
+        for i in x.within:
+            held[i] += len(x.text)
+    # The innermost element with nearly all chosen text is whole in any case; an article around it counts instead.
+    core = max(i for i, n in held.items() if names[i] in _HOLDERS and n >= 0.8 * held[0])
+
+    def marked(x: Node) -> int | None:
+        return next((i for i in x.within if names[i] in ("article", "main")), None)
+
+    outer = [i for i in next(x for x in chosen if core in x.within).within if i <= core]
+    around = next((i for i in outer if names[i] in ("article", "main")), None)
+    elements, blocks = {core if around is None else around}, set()
+    for x in chosen:
+        if elements.isdisjoint(x.within) and (around is None or marked(x) is not None):
+            holder = marked(x) or max(i for i in x.within if names[i] in _HOLDERS)
+            if holder in outer:
+                blocks.add(x.block)
+            else:
+                elements.add(holder)
+    kept = [x.block in blocks or not elements.isdisjoint(x.within) for x in nodes]
+    first, last = kept.index(True), len(kept) - kept[::-1].index(True)
+
+    # Headings that share an element with the article, or the nearest one if it starts without any.
+    above = [i for i in range(first) if _HEADING.search(nodes[i].path) and nodes[i].text.strip()]
+    beside = [i for i in above if max(j for j in nodes[i].within if names[j] in _HOLDERS) in nodes[first].within]
+    start = next(i for i, x in enumerate(nodes) if x is chosen[0])
+    if not beside and not any(_HEADING.search(x.path) for x in nodes[first:start + 1]):
+        beside = above[-1:]
+    first = min([first, *beside])
+    links: dict[int, int] = defaultdict(int)
+    for x in nodes[first:last]:
+        links[x.block] += len(x.text.strip()) * (1 if _LINK.search(x.path) and not _HEADING.search(x.path) else -1)
+    return [x for x, k in zip(nodes[first:last], kept[first:last], strict=True) if k or links[x.block] <= 0]
+
+
 def main_text(page: str) -> str:
     """The article of a page: blocks joined by one space, white space inside them made one space."""
     nodes, names = text_nodes(page)
@@ -134,20 +177,11 @@ def main_text(page: str) -> str:
     if not full:
         return ""
     scores = path_scores(full)
-    chosen = [x for x, s in zip(full, scores, strict=True) if s >= scores.mean() / 2]
-    held: dict[int, int] = defaultdict(int)
-    for x in chosen:
-        for i in x.within:
-            held[i] += len(x.text)
-    # The innermost element that holds nearly all chosen text; an article around it counts instead.
-    most = held[0]
-    holder = max(i for i, n in held.items() if names[i] in _HOLDERS and n >= 0.8 * most)
-    around = next(x.within for x in chosen if holder in x.within)
-    holder = next((i for i in around if i <= holder and names[i] in ("article", "main")), holder)
+    least = min(scores.mean() / 2, _SENTENCES)
+    chosen = [x for x, s in zip(full, scores, strict=True) if s >= least]
     blocks: dict[int, list[str]] = defaultdict(list)
-    for x in nodes:
-        if holder in x.within:
-            blocks[x.block].append(x.text)
+    for x in _article(nodes, names, chosen):
+        blocks[x.block].append(x.text)
     return " ".join(filter(None, (" ".join("".join(b).split()) for b in blocks.values())))
 
 

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import math
 import random
+import re
 
 import numpy as np
 from rdfloom.llm import extraction, sharding, vectors, warc
@@ -70,6 +71,24 @@ def test_main_text():
     assert extraction.main_text("") == extraction.main_text("<nav>Home</nav>") == extraction.main_text("<script>x") == ""
 
 
+def test_main_text_in_several_elements():
+    def prose(n, word):
+        return f"<p>The {word}, as told here, goes on for a while. It ends, at last.</p>" * n
+
+    def text(page):
+        return " ".join(re.sub("<[^>]*>", " ", page).split())
+
+    menu = "<ul><li><a href=/a>Home</a><li><a href=/b>About</a></ul>"
+    for article in (
+        f"<div id=content><h1>Title</h1><div class=text>{prose(9, 'story')}</div></div>",
+        f"<div id=content><div class=top><h1>Title</h1></div><div class=text>{prose(9, 'story')}</div></div>",
+        f"<h1>Title</h1><div><h2>One</h2>{prose(17, 'first part')}</div><div><h2>Two</h2>{prose(3, 'second part')}</div>",
+        f"<div>{prose(4, 'start')}<table><tr><td>Name<td>Text<tr><td>{text(prose(90, 'cell'))}<td>x<td>y</table>{prose(4, 'end')}<p>Thanks.</p></div>",
+        f"<article><h1>Title</h1>{prose(17, 'first part')}</article><article>{prose(3, 'second part')}</article>",
+    ):
+        assert extraction.main_text(f"<body>{menu}{article}{menu}</body>") == text(article)
+
+
 def test_page_texts_keep_every_row(spark):
     pages = spark.createDataFrame([(1, None), (2, "<p>a"), (2, "<p>a")], "page_id bigint, html string")
     assert sorted((r.page_id, r.text) for r in extraction.extract_text(pages).collect()) == [(1, ""), (2, "a"), (2, "a")]
