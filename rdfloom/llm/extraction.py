@@ -14,6 +14,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from enum import IntEnum
 from typing import NamedTuple
 
 import numpy as np
@@ -34,14 +35,27 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike"
                     " strong sub sup time tt u var wbr".split())
 _HOLDERS = frozenset("html body main article section div td table center".split())
-#: Elements that never hold an article's text.
-_OTHER = frozenset("head nav footer aside form button dialog menu object video audio canvas".split())
-_OTHER_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
-#: Words in a class or id that mark adverts, menus, notices, sidebars and reader comments.
+#: Elements and roles beside an article.  Those of the second kind may also stand around a whole page.
+_OTHER = frozenset("head nav footer button menu object video audio canvas".split())
+_OTHER_OR_PAGE = frozenset("aside form dialog header".split())
+_OTHER_ROLES = frozenset("navigation contentinfo search alert menu".split())
+_OTHER_OR_PAGE_ROLES = frozenset("banner complementary dialog form".split())
+#: Words in a class or id that mark reader comments; adverts, menus and requests; and places on a page.
+_COMMENTS = "comments?|replies|respond|disqus"
+_REQUESTS = (
+    "ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|nav[a-z]*|menu|breadcrumbs?|related|share|sharing|social|cookies?|consent|gdpr|newsletter"
+    "|subscribe|signup|login|footer|pagination|pager|toolbar|skip")
+_PLACES = "banner|sidebar|side|widgets?|notice|popup|modal|masthead"
+#: Words that leave the meaning of those beside them: "main-menu" is a menu, "has-sidebar" no sidebar.
+_PLAIN = (
+    "site|page|main|global|primary|secondary|top|bottom|left|right|upper|lower|inner|outer|mobile|desktop|header|box|bar|area|block|section|list"
+    "|container|wrapper|wrap|holder|panel|items?|group|row|col|column|links?|icons?|buttons?|btns?|form|title|text|message|overlay|slot|unit|zone"
+    "|thread|posts?|articles?|entry|blog|wp|js|[0-9]+")
 _OTHER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side|widget\w*|related|share|sharing|social"
-    r"|cookies?|consent|notice|gdpr|popup|modal|newsletter|subscribe|signup|login|comments?|replies|respond|disqus|footer|masthead|pagination|pager"
-    r"|toolbar|skip)(?=$|[\s_-])", re.I)
+    rf"(?<!\S)(?:(?:{_PLAIN})[_-]+)*(?:{_COMMENTS}|{_REQUESTS}|{_PLACES})(?:[_-]+(?:{_COMMENTS}|{_REQUESTS}|{_PLACES}|{_PLAIN}))*(?!\S)", re.I)
+_COMMENTS_NAME, _REQUESTS_NAME = (re.compile(rf"(?<![a-z0-9])(?:{x})(?![a-z0-9])", re.I) for x in (_COMMENTS, _REQUESTS))
+#: Share of a page's text from which an element is taken to stand around the page.
+_MOST = 2 / 3
 _ATTRIBUTE = re.compile(r"([a-z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Start tags that end an open element of the same row.
 _ENDS = {t: {t} for t in ("li", "option", "tr", "td", "th")} | {"dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
@@ -61,26 +75,70 @@ class Node(NamedTuple):
     text: str
 
 
-def _is_other(name: str, attributes: str, in_article: bool) -> bool:
-    if name in _OTHER or (name == "header" and not in_article):
-        return True
+class Mark(IntEnum):
+    """What an element says of itself, by its name and attributes."""
+
+    NONE = 0
+    OTHER_OR_PAGE = 1
+    OTHER = 2
+    COMMENTS = 3
+
+
+def _mark(name: str, attributes: str, in_article: bool) -> Mark:
+    found = Mark.OTHER if name in _OTHER else Mark.OTHER_OR_PAGE if name in _OTHER_OR_PAGE and not (name == "header" and in_article) else Mark.NONE
     if not attributes.strip():
-        return False
+        return found
     values = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)}
+    role = values.get("role", "").lower()
+    if role in _OTHER_ROLES:
+        found = max(found, Mark.OTHER)
     hidden = values.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", values.get("style", "")) or re.search(r"(?:^|\s)hidden(?=$|\s|/)", attributes)
-    marked = name not in ("html", "body", "article", "main") and _OTHER_NAMES.search(f"{values.get('class', '')} {values.get('id', '')}")
-    return bool(hidden or marked or values.get("role", "").lower() in _OTHER_ROLES)
+    if hidden or role in _OTHER_OR_PAGE_ROLES:
+        found = max(found, Mark.OTHER_OR_PAGE)
+    if name not in ("html", "body", "article", "main"):
+        for x in _OTHER_NAMES.findall(f"{values.get('class', '')} {values.get('id', '')}"):
+            found = max(found, Mark.COMMENTS if _COMMENTS_NAME.search(x) else Mark.OTHER if _REQUESTS_NAME.search(x) else Mark.OTHER_OR_PAGE)
+    return found
+
+
+def _without_others(nodes: list[Node], names: dict[int, str], marks: dict[int, Mark]) -> list[Node]:
+    """The nodes outside of marked elements, but for those elements that hold the page's article."""
+    size = dict.fromkeys([*marks, *(i for i, n in names.items() if n in ("article", "main"))], 0)
+    around: dict[int, list[int]] = {}
+    free = total = 0
+    for x in nodes:
+        n = 0 if _LINK.search(x.path) else len(x.text.strip())
+        if not n:
+            continue
+        inside = [i for i in x.within if i in marks]
+        free += 0 if inside else n
+        total += n if all(marks[i] == Mark.OTHER_OR_PAGE for i in inside) else 0
+        for i in x.within:
+            if i in size:
+                size[i] += n
+                if names[i] in ("article", "main"):
+                    around[i] = [j for j in inside if j <= i]
+    held = {i for i, m in marks.items() if m == Mark.OTHER_OR_PAGE and size[i] and size[i] >= _MOST * total}
+    # The article with the fewest marks around it, and of those the longest; cards of other articles have more or are short.
+    articles = [i for i, inside in around.items() if all(marks[j] != Mark.COMMENTS for j in inside)]
+    if articles:
+        first = min(articles, key=lambda i: (names[i] != "main", len(around[i]), -size[i]))
+        if names[first] == "main" or size[first] >= free:
+            held.update(around[first])
+    others = marks.keys() - held
+    return [x for x in nodes if others.isdisjoint(x.within)]
 
 
 def text_nodes(page: str) -> tuple[list[Node], dict[int, str]]:
     """Text outside of menus and the like, in page order, and the names of all elements."""
     nodes: list[Node] = []
     names: dict[int, str] = {0: "html"}
-    stack: list[tuple[str, int, bool]] = [("html", 0, False)]
+    marks: dict[int, Mark] = {}
+    stack: list[tuple[str, int]] = [("html", 0)]
     block = at = 0
 
     def add(raw: str) -> None:
-        if raw and not stack[-1][2]:
+        if raw:
             nodes.append(Node(block, "/".join(x[0] for x in stack), tuple(x[1] for x in stack), html.unescape(raw)))
 
     def close(which: set[str], stop: frozenset | set = frozenset()) -> None:
@@ -106,6 +164,8 @@ def text_nodes(page: str) -> tuple[list[Node], dict[int, str]]:
         elif name in ("html", "body") and any(x[0] == name for x in stack):
             continue
         elif name not in _VOID:
+            if stack[-1][0] == "head":
+                stack.pop()
             if name not in _INLINE:
                 close({"p"}, _HOLDERS | {"li", "td", "blockquote"})
             if name in _ENDS:
@@ -114,9 +174,11 @@ def text_nodes(page: str) -> tuple[list[Node], dict[int, str]]:
                 continue
             in_article = any(x[0] in ("article", "main") for x in stack)
             names[len(names)] = name
-            stack.append((name, len(names) - 1, stack[-1][2] or _is_other(name, token[4], in_article)))
+            stack.append((name, len(names) - 1))
+            if mark := _mark(name, token[4], in_article):
+                marks[len(names) - 1] = mark
     add(page[at:])
-    return nodes, names
+    return _without_others(nodes, names, marks), names
 
 
 def path_scores(nodes: list[Node]) -> np.ndarray:

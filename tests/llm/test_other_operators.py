@@ -89,6 +89,25 @@ def test_main_text_in_several_elements():
         assert extraction.main_text(f"<body>{menu}{article}{menu}</body>") == text(article)
 
 
+def test_main_text_inside_marked_elements():
+    article = "<h1>Title</h1><p>The story, as told here, goes on for a while.</p><p>It ends, at last.</p>"
+    text = "Title The story, as told here, goes on for a while. It ends, at last."
+    advice = "<p>Buy this, and that, and more of it. It is cheap, good and new.</p>"
+    for page in (
+        f"<div class='content has-sidebar'>{article}</div><div class=sidebar>{advice}</div>",
+        f"<div class=no-sidebar>{article}</div>",
+        f"<form action=/><nav>Home</nav>{article}<div class=main-menu>Menu</div></form><footer>{advice}</footer>",
+        f"<div class=widget><article>{article}</article></div><div class=related><article>{advice}</article></div>",
+        f"<nav><main>{article}</main></nav><footer>{advice * 3}</footer>",
+        f"<div>{article}</div><aside><article><p>Buy this.</p></article></aside>",
+        f"<div>{article}</div><div id=comments><article>{advice * 9}</article></div><div class=cookie-bar>{advice * 9}</div>",
+        f"<head><title>x</title><body>{article}",
+    ):
+        assert extraction.main_text(page) == text, page
+    section = "<div id=side-effects><h2>Side effects</h2><p>There are some, but few.</p></div>"
+    assert extraction.main_text(f"<div>{article}{section}</div>") == f"{text} Side effects There are some, but few."
+
+
 def test_page_texts_keep_every_row(spark):
     pages = spark.createDataFrame([(1, None), (2, "<p>a"), (2, "<p>a")], "page_id bigint, html string")
     assert sorted((r.page_id, r.text) for r in extraction.extract_text(pages).collect()) == [(1, ""), (2, "a"), (2, "a")]
