@@ -13,11 +13,12 @@ fit in one shard.  The later ones come from the row itself.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rdfloom.llm.tables import saved, table, with_columns
+from rdfloom.llm.tables import saved, shared_folder, table, with_columns
 
 SHARD_BYTES = 128 << 20
 _KEY_BITS, _ROW_BITS = 40, 64
@@ -70,12 +71,19 @@ def shard(rows: DataFrame, key: str, size: str, limit: int = SHARD_BYTES) -> Dat
         above, depth = depth + 1, min(_KEY_BITS + _ROW_BITS, max(depth, _KEY_BITS) + 16)
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of ``shard`` with one folder for each shard."""
-    sharded.drop("shard_bytes").repartition("shard").write.partitionBy("shard").parquet(path)
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write the result of ``shard`` with one folder for each shard, and return it read back, without ``shard_bytes``."""
+    rows = with_columns(sharded.drop("shard_bytes"), {"shard": F.col("shard")})
+    rows.repartition("shard").write.option("compression", "zstd").partitionBy("shard").parquet(path)
+    found = sharded.sparkSession.read.schema(rows.schema).parquet(path)
+    return with_columns(found, {"shard": F.coalesce("shard", F.lit(""))})  # an empty folder name is read as null
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, by its id and the bytes of its text."""
-    docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
-    return shard(docs, "doc_id", "n_bytes")
+    """Write all documents in shards; the shard of each, the bytes of its text and those of the shard, as written."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    docs = with_columns(table(spark, data_dir, "documents"), {"n_bytes": size})
+    path = f"{shared_folder(spark)}/corpus/document-shards-{uuid.uuid4().hex}"
+    written = write_shards(shard(docs, "doc_id", "n_bytes").drop("n_bytes"), path).select("doc_id", size.alias("n_bytes"), "shard")
+    total = saved(written.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes")), "shard-sizes")
+    return written.join(total, "shard").select("doc_id", "n_bytes", "shard", "shard_bytes")

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import math
+import os
 import random
 import re
 
@@ -33,6 +34,24 @@ def test_shards_fit_unless_a_row_is_too_large(spark):
     assert not any(b.startswith(a) for a, b in zip(names, names[1:], strict=False))
 
 
+def test_written_shards_hold_whole_rows(spark, tmp_path):
+    rows = [(i % 40, "é" * (i % 7), i) for i in range(300)] + [(None, None, 300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n bigint")
+    for limit in (200, 1 << 20):
+        placed = sharding.shard(docs, "doc_id", "n", limit)
+        found = sharding.write_shards(placed, f"{tmp_path}/{limit}")
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, placed.drop("shard_bytes").collect()), key=str)
+
+
+def test_document_shards_are_written(spark, tmp_path):
+    spark.createDataFrame([(1, "é", "x"), (2, None, "y")], "doc_id bigint, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = sharding.document_shards(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [(1, 2, "", 2), (2, 0, "", 2)]
+    folders = {os.path.dirname(os.path.dirname(f)) for f in found.inputFiles() if "/document-shards-" in f}
+    written = spark.read.parquet(*folders)
+    assert sorted((r.doc_id, r.text, r.lang) for r in written.collect()) == [(1, "é", "x"), (2, None, "y")]
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(12, 16))
