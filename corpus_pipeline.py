@@ -1,8 +1,9 @@
 """A training corpus from raw documents, in five stages.
 
 Each stage takes what its predecessor kept and returns documents with the same
-columns; the last one adds their tokens.  Stages are written to the shared
-folder and read back, so a lost executor costs one stage at most.
+columns; the last one adds their tokens and the text decoded from them.  Stages
+are written to the shared folder and read back, so a lost executor costs one
+stage at most.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their ``token_ids``."""
-    return bpe.encode(docs, bpe.vocabulary(spark))
+    """Documents with their ``token_ids`` and ``decoded``, the text that these give back."""
+    return bpe.encode(docs, bpe.vocabulary(spark), decoded=True)
 
 
 STAGES = [

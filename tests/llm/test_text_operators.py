@@ -142,6 +142,13 @@ def test_tokens_equal_those_of_whole_texts(spark, texts, rows, name):
     assert bag(found, "doc_id", "token_ids", "decoded") == sorted(((i, x, whole.decode(x, skip_special_tokens=False)) for i, x in enumerate(expected)), key=str)
 
 
+def test_corpus_is_encoded_and_decoded(spark, texts):
+    import corpus_pipeline
+
+    found = corpus_pipeline.tokenize(spark, texts(["some words here", None]), "").orderBy("doc_id").collect()
+    assert found[0].token_ids and found[0].decoded.split() and found[1].token_ids == [] and found[1].decoded == ""
+
+
 def test_toxicity_on_held_out_texts(spark, texts):
     # Invented insults in invented text.
     r = random.Random(4)
