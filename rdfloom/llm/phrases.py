@@ -80,6 +80,15 @@ def _runs(batch: pa.RecordBatch, longest: int) -> Iterator[Runs]:
         yield Runs(w.data, w.start, w.end, np.array(names, object)[text], keys, whole)
 
 
+def _sent(spark: SparkSession, *tables: np.ndarray | None):
+    """Bit tables for all tasks, compressed: most of their bits are unset."""
+    return spark.sparkContext.broadcast([None if x is None else (len(x), pa.compress(x, "zstd", asbytes=True)) for x in tables])
+
+
+def _received(sent) -> list[np.ndarray | None]:
+    return [None if x is None else np.frombuffer(pa.decompress(x[1], x[0], "zstd"), np.uint8) for x in sent.value]
+
+
 def _held(places: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether a bit table holds each key."""
     at = keys & np.uint64(8 * len(places) - 1)
@@ -101,7 +110,7 @@ def _scan(tables, longest: int):
     """Counts the active phrases of texts; without an earlier table, words as well."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, past = tables.value
+        now, past = _received(tables)
         for batch in batches:
             for runs in _runs(batch, longest):
                 found = [*_active(runs, now, past), *(runs.keys[:2] if past is None else [])]
@@ -115,12 +124,13 @@ def _name(tables, longest: int):
     """Spells out the phrases that a bit table holds, once for each slice of text."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, = _received(tables)
         for batch in batches:
             for runs in _runs(batch, longest):
                 raw = PIECES.folded.astype(np.uint8)[runs.raw].tobytes()
                 for k in range(longest + 1):
                     at = np.flatnonzero(runs.whole[k])
-                    at = at[_held(tables.value, runs.keys[k][at])]
+                    at = at[_held(held, runs.keys[k][at])]
                     found, first = np.unique(runs.keys[k][at], return_index=True)
                     first = at[first]
                     places = zip(runs.start[first].tolist(), runs.end[first + max(k, 1) - 1].tolist(), strict=True)
@@ -163,16 +173,18 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
         now, past = tables[-1], tables[-1 - shards] if step >= shards else None
         if past is not None and (now == past).all():
             break
-        shared = spark.sparkContext.broadcast((now, past))
+        shared = _sent(spark, now, past)
         found = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(_scan(shared, longest), "key bigint, n bigint")
         counts.append(saved(found.groupBy("key").agg(F.sum("n").alias("n")), "phrases-counts"))
-        shared.unpersist()
+        shared.destroy()
         tables = [*tables[-shards:], now | _bits(_total(counts[-shards:], least), table_bytes)]
     total = saved(_total(counts, least), "phrases-frequent")
-    shared = spark.sparkContext.broadcast(_bits(total, table_bytes))
+    shared = _sent(spark, _bits(total, table_bytes))
     named = texts.select("lang", "text").mapInArrow(_name(shared, longest), "key bigint, lang string, phrase string")
     named = named.groupBy("key").agg(F.first("lang").alias("lang"), F.first("phrase").alias("phrase"))
-    return saved(total.join(named, "key").select("lang", "phrase", "n"), "phrases")
+    found = saved(total.join(named, "key").select("lang", "phrase", "n"), "phrases")
+    shared.destroy()
+    return found
 
 
 def collocations(found: DataFrame, best: int = BEST) -> DataFrame:
