@@ -46,12 +46,16 @@ PIECES = Alphabet(~_END & ~np.isin(np.arange(256), list(b" \t")), SPACED.folded)
 
 
 class Runs(NamedTuple):
-    """All phrases of several texts.  ``keys[k]`` are those of k words by first word, of which ``whole[k]`` lie within a piece."""
+    """All phrases of several texts.
+
+    ``keys[k]`` are those of k words by first word, of which ``whole[k]`` lie within
+    a piece; ``text`` gives the row that a word stands in.
+    """
 
     raw: np.ndarray
     start: np.ndarray
     end: np.ndarray
-    lang: np.ndarray
+    text: np.ndarray
     keys: list[np.ndarray]
     whole: list[np.ndarray]
 
@@ -65,9 +69,7 @@ def _runs(batch: pa.RecordBatch, longest: int) -> Iterator[Runs]:
     done = 0
     for texts in slices(batch["text"], _TEXT_BYTES):
         w = words(texts, PIECES)
-        names = batch["lang"].slice(done, len(texts)).to_pylist()
-        language = np.array([_language(x) for x in names], np.uint64)
-        done += len(texts)
+        language = np.array([_language(x) for x in batch["lang"].slice(done, len(texts)).to_pylist()], np.uint64)
         text = w.text_of_word()
         piece = np.searchsorted(np.flatnonzero(_END[w.data]), w.start) + text
         empty = mixed(language[text])
@@ -77,7 +79,8 @@ def _runs(batch: pa.RecordBatch, longest: int) -> Iterator[Runs]:
             n = max(0, len(text) - k + 1)
             keys.append(mixed(keys[-1][:n] * np.uint64(0x9E3779B97F4A7C15) + first[k - 1:]))
             whole.append(piece[:n] == piece[k - 1:])
-        yield Runs(w.data, w.start, w.end, np.array(names, object)[text], keys, whole)
+        yield Runs(w.data, w.start, w.end, text + done, keys, whole)
+        done += len(texts)
 
 
 def _sent(spark: SparkSession, *tables: np.ndarray | None):
@@ -95,55 +98,59 @@ def _held(places: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (places[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _active(runs: Runs, now: np.ndarray, past: np.ndarray | None) -> Iterator[np.ndarray]:
-    """Keys of the active phrases of two words and more."""
+def _active(runs: Runs, now: np.ndarray, past: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and first words of the active phrases; without an earlier table, words are active as well."""
+    if past is None:
+        yield from ((keys, np.arange(len(keys))) for keys in runs.keys[:2])
     for k in range(2, len(runs.keys)):
         parts, at = runs.keys[k - 1], np.flatnonzero(runs.whole[k])
         at = at[_held(now, parts[at])]
         at = at[_held(now, parts[at + 1])]
         if past is not None and len(at):
             at = at[~(_held(past, parts[at]) & _held(past, parts[at + 1]))]
-        yield runs.keys[k][at]
+        yield runs.keys[k][at], at
 
 
 def _scan(tables, longest: int):
-    """Counts the active phrases of texts; without an earlier table, words as well."""
+    """Counts the active phrases of texts and names a text that holds each."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, past = _received(tables)
         for batch in batches:
             for runs in _runs(batch, longest):
-                found = [*_active(runs, now, past), *(runs.keys[:2] if past is None else [])]
-                keys, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n, pa.int64())], ["key", "n"])
+                keys, at = map(np.concatenate, zip(*_active(runs, now, past), strict=True))
+                keys, first, n = np.unique(keys, return_index=True, return_counts=True)
+                docs = batch["doc"].take(pa.array(runs.text[at[first]]))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n, pa.int64()), docs], ["key", "n", "doc"])
 
     return scan
 
 
-def _name(tables, longest: int):
-    """Spells out the phrases that a bit table holds, once for each slice of text."""
+def _name(longest: int):
+    """Spells out the phrases whose keys stand beside a text that holds them."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, = _received(tables)
         for batch in batches:
+            wanted = np.sort(np.asarray(batch["keys"].flatten(), np.int64).view(np.uint64))
             for runs in _runs(batch, longest):
                 raw = PIECES.folded.astype(np.uint8)[runs.raw].tobytes()
                 for k in range(longest + 1):
                     at = np.flatnonzero(runs.whole[k])
-                    at = at[_held(held, runs.keys[k][at])]
+                    place = np.minimum(np.searchsorted(wanted, runs.keys[k][at]), len(wanted) - 1)
+                    at = at[wanted[place] == runs.keys[k][at]]
                     found, first = np.unique(runs.keys[k][at], return_index=True)
                     first = at[first]
                     places = zip(runs.start[first].tolist(), runs.end[first + max(k, 1) - 1].tolist(), strict=True)
                     phrases = [b" ".join(raw[b:e].split()).decode() if k else "" for b, e in places]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(found.view(np.int64)), pa.array(runs.lang[first], pa.string()), pa.array(phrases, pa.string())], ["key", "lang", "phrase"])
+                    lang = batch["lang"].take(pa.array(runs.text[first]))
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), lang, pa.array(phrases, pa.string())], ["key", "lang", "phrase"])
 
     return name
 
 
 def _total(counts: list[DataFrame], least: int) -> DataFrame:
     """Keys counted often enough in several scans together."""
-    return reduce(DataFrame.unionByName, counts).groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return reduce(DataFrame.unionByName, counts).groupBy("key").agg(F.sum("n").alias("n"), F.min("doc").alias("doc")).where(F.col("n") >= least)
 
 
 def _bits(keys: DataFrame, size: int) -> np.ndarray:
@@ -167,24 +174,23 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text != ''")
-    texts = saved(texts.withColumn("shard", F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int")), "phrases-texts", "shard")
+    texts = texts.withColumn("doc", F.monotonically_increasing_id())
+    texts = saved(texts.withColumn("shard", F.pmod("doc", F.lit(shards)).cast("int")), "phrases-texts", "shard")
     counts, tables = [], [np.zeros(table_bytes, np.uint8)]
     for step in count():
         now, past = tables[-1], tables[-1 - shards] if step >= shards else None
         if past is not None and (now == past).all():
             break
         shared = _sent(spark, now, past)
-        found = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(_scan(shared, longest), "key bigint, n bigint")
-        counts.append(saved(found.groupBy("key").agg(F.sum("n").alias("n")), "phrases-counts"))
+        found = texts.where(F.col("shard") == step % shards).select("lang", "text", "doc").mapInArrow(_scan(shared, longest), "key bigint, n bigint, doc bigint")
+        counts.append(saved(found.groupBy("key").agg(F.sum("n").alias("n"), F.min("doc").alias("doc")), "phrases-counts"))
         shared.destroy()
         tables = [*tables[-shards:], now | _bits(_total(counts[-shards:], least), table_bytes)]
     total = saved(_total(counts, least), "phrases-frequent")
-    shared = _sent(spark, _bits(total, table_bytes))
-    named = texts.select("lang", "text").mapInArrow(_name(shared, longest), "key bigint, lang string, phrase string")
+    wanted = total.groupBy("doc").agg(F.collect_list("key").alias("keys"))
+    named = texts.join(wanted, "doc").select("lang", "text", "keys").mapInArrow(_name(longest), "key bigint, lang string, phrase string")
     named = named.groupBy("key").agg(F.first("lang").alias("lang"), F.first("phrase").alias("phrase"))
-    found = saved(total.join(named, "key").select("lang", "phrase", "n"), "phrases")
-    shared.destroy()
-    return found
+    return saved(total.join(named, "key").select("lang", "phrase", "n"), "phrases")
 
 
 def collocations(found: DataFrame, best: int = BEST) -> DataFrame:
