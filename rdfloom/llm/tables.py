@@ -10,8 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+#: Rows and bytes of a batch that goes to Python.  A row can hold a long text or all its shingles.
+_BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": "4194304"}
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python in small batches, unless it was told a size."""
+    for name, value in _BATCH.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a dataset folder."""
+    small_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -39,6 +51,7 @@ def saved(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     Spark removes them at once.
     """
     spark = df.sparkSession
+    small_batches(spark)
     path = f"{shared_folder(spark)}/corpus/{name}-{uuid.uuid4().hex}"
     before = spark.conf.get(_CLEAN_UP)
     spark.conf.set(_CLEAN_UP, "true")
