@@ -19,7 +19,7 @@ import os
 import re
 import secrets
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +32,10 @@ from rdfloom.llm.tables import saved, table
 from rdfloom.llm.words import slices
 
 _CUT = re.compile(r"(?<=[^ ]) (?=\S)")
-_UNEVEN = re.compile(r" \s|^ | $")
-_PARTS_KEPT = 200_000
-_SHORT = 40
+#: Letters of a text that are encoded at once, up to the next place where both tokenizers allow a cut.
+PIECE = 1 << 16
+_TEXT_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 22
 _LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 
 
@@ -48,11 +49,12 @@ def _byte_letters() -> dict[str, int]:
 class Encoders:
     """Both tokenizers of a process.
 
-    A text may be cut before any single blank between a letter and another: neither
-    tokenizer has a token across such a place.  So each distinct part is encoded once.
+    A long text is cut before single blanks between two other characters: neither
+    tokenizer has a token across such a place.
     """
 
     def __init__(self, a: str, b: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.a = Tokenizer.from_str(a)
         self.a.encode_special_tokens = True
         self.a.no_truncation()
@@ -69,35 +71,33 @@ class Encoders:
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.a_length, self.b_length = (np.array(list(map(len, x)), np.int64) for x in (self.a_bytes, self.b_bytes))
-        self.parts: dict[str, tuple[bytes, bytes] | None] = {}
-
-    def _new(self, parts: list[str]) -> dict[str, tuple[bytes, bytes] | None]:
-        """The ids of both for each part, preceded by a blank; None where their bytes differ from the part's."""
-        a = [x.ids for x in self.a.encode_batch_fast([" " + p for p in parts], add_special_tokens=False)]
-        b = self.b.encode(parts, num_threads=1)
-        found = {}
-        for part, x, y in zip(parts, a, b, strict=True):
-            raw = b" " + part.encode()
-            same = b"".join(map(self.a_bytes.__getitem__, x)) == raw == b"".join(map(self.b_bytes.__getitem__, y))
-            found[part] = (np.array(x, np.int32).tobytes(), np.array(y, np.int32).tobytes()) if same else None
-        return found
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Both encodings of each text; empty ones where either can't give the text back."""
-        split = [_CUT.split(t) if _UNEVEN.search(t) else t.split(" ") if t else [] for t in texts]
-        new = {p for p in chain.from_iterable(split) if p not in self.parts}
-        if len(self.parts) > _PARTS_KEPT:
-            self.parts, new = {}, set(chain.from_iterable(split))
-        fresh = self._new(list(new))
-        self.parts.update((p, x) for p, x in fresh.items() if len(p) <= _SHORT)
-        known = fresh | self.parts if len(fresh) > len(self.parts) else self.parts | fresh
+        pieces = [list(_pieces(t)) for t in texts]
+        flat = list(chain.from_iterable(pieces))
+        both = zip(self.a.encode_batch_fast([" " + p for p in flat], add_special_tokens=False), self.b.encode(flat, num_threads=1), strict=True)
         out = []
-        for parts in split:
-            found = [known[p] for p in parts]
-            found = [] if None in found else found
-            out.append(tuple(np.frombuffer(b"".join([x[i] for x in found]), np.int32) for i in (0, 1)))
+        for parts in pieces:
+            found = [(p, x.ids, y) for p, (x, y) in zip(parts, islice(both, len(parts)), strict=True)]
+            right = all(self._spelled(self.a_bytes, x) == b" " + p.encode() == self._spelled(self.b_bytes, y) for p, x, y in found)
+            out.append(tuple(np.fromiter(chain.from_iterable(x[i] for x in found if right), np.int32) for i in (1, 2)))
         return out
 
+    @staticmethod
+    def _spelled(tokens: list[bytes], ids: list[int]) -> bytes:
+        return b"".join(map(tokens.__getitem__, ids))
+
+
+def _pieces(text: str) -> Iterator[str]:
+    """A text without the blanks that it is cut at."""
+    at = 0
+    while len(text) - at > PIECE and (cut := _CUT.search(text, at + PIECE)):
+        yield text[at:cut.start()]
+        at = cut.end()
+    if text:
+        yield text[at:]
+
 
 def _encoders(files, kept: dict = {}) -> Encoders:
     """The process's tokenizers of broadcast definitions; they outlive single tasks."""
@@ -136,8 +136,12 @@ def _links(a: np.ndarray, b: np.ndarray, a_end: np.ndarray, b_end: np.ndarray) -
     Every stretch between two neighbouring ends, whosever they are, lies in one token
     of each, and two tokens have only one such stretch in common.
     """
-    ends = np.union1d(a_end, b_end)
-    i, j = np.searchsorted(a_end, ends), np.searchsorted(b_end, ends)
+    if not len(a):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    a_ends, b_ends = (np.zeros(a_end[-1] + 1, bool) for _ in range(2))
+    a_ends[a_end], b_ends[b_end] = True, True
+    ends = np.flatnonzero(a_ends | b_ends)
+    i, j = (np.cumsum(x, dtype=np.int32)[ends] - x[ends] for x in (a_ends, b_ends))
     return i, (a[i].astype(np.int64) << 32) | b[j]
 
 
@@ -149,7 +153,7 @@ _ALIGNED = ", ".join(f"{c}: array<int>" for c in _LISTS) + ", block: bigint, pai
 
 
 def _aligned(encoders: Encoders, texts: pa.Array) -> pa.Array:
-    found = encoders.encode(texts.fill_null("").to_pylist())
+    found = [x for part in slices(texts, _TEXT_BYTES) for x in encoders.encode(part.fill_null("").to_pylist())]
     a, b = (np.concatenate([np.empty(0, np.int32), *[x[i] for x in found]]) for i in (0, 1))
     a_last, b_last = (np.cumsum([len(x[i]) for x in found]) for i in (0, 1))
     a_end, b_end = np.cumsum(encoders.a_length[a]), np.cumsum(encoders.b_length[b])
@@ -173,7 +177,7 @@ def _align(files):
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoders = _encoders(files)
         for texts in batches:
-            parts = [_aligned(encoders, x) for x in slices(texts)]
+            parts = [_aligned(encoders, x) for x in slices(texts, _BLOCK_BYTES)]
             yield pa.concat_arrays(parts) if parts else _aligned(encoders, texts)
 
     return align.asNondeterministic()

@@ -60,6 +60,17 @@ def test_shared_cuts():
         assert found.tolist() == [i for i, x in enumerate(a) if x in b]
 
 
+def test_long_texts_are_cut_where_no_token_lies(monkeypatch):
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as a, open(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model", "rb") as b:
+        encoders = alignment.Encoders(a.read(), b.read())
+    r = random.Random(6)
+    texts = [t for t in TEXTS if t] + ["".join(r.choice("ab AB.,'\n é9  ") for _ in range(80)) for _ in range(300)]
+    whole = encoders.encode(texts)
+    monkeypatch.setattr(alignment, "PIECE", 3)
+    for x, y in zip(whole, encoders.encode(texts), strict=True):
+        assert [i.tolist() for i in x] == [i.tolist() for i in y]
+
+
 def test_aligned_documents(spark, tmp_path):
     r = random.Random(4)
     texts = TEXTS + ["".join(r.choice("ab AB.,'\n é▁9") for _ in range(r.randrange(60))) for _ in range(150)]
