@@ -19,11 +19,13 @@ import os
 import re
 import secrets
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,11 +33,15 @@ from tokenizers import Tokenizer
 from rdfloom.llm.tables import saved, table
 from rdfloom.llm.words import slices
 
+#: How the byte-level tokenizer splits a text before it joins bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that is too long for the faster library.
+_GAP = re.compile(r"\s{999}")
 _CUT = re.compile(r"(?<=[^ ]) (?=\S)")
 #: Letters of a text that are encoded at once, up to the next place where both tokenizers allow a cut.
 PIECE = 1 << 16
 _TEXT_BYTES = 1 << 20
-_BLOCK_BYTES = 1 << 22
+_BLOCK_BYTES = 1 << 21
 _LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 
 
@@ -54,17 +60,18 @@ class Encoders:
     """
 
     def __init__(self, a: str, b: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-        self.a = Tokenizer.from_str(a)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
+        self.definition = a
         self.b = sentencepiece.SentencePieceProcessor(model_proto=b)
         letters = _byte_letters()
-        vocabulary = json.loads(a)["model"]["vocab"]
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
+        model = json.loads(a)["model"]
+        self.a_bytes = [b""] * (max(model["vocab"].values()) + 1)
+        for token, i in model["vocab"].items():
             self.a_bytes[i] = bytes(letters[c] for c in token)
+        merged = [model["vocab"]["".join(x if isinstance(x, list) else x.split(" "))] for x in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("this vocabulary doesn't number its tokens in the order of merges")
+        ranks = {self.a_bytes[i]: i for i in [*range(merged[0]), *merged]}
+        self.a = tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError("this vocabulary has pieces that reach over blanks")
@@ -72,14 +79,26 @@ class Encoders:
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.a_length, self.b_length = (np.array(list(map(len, x)), np.int64) for x in (self.a_bytes, self.b_bytes))
 
+    @cached_property
+    def slow_a(self) -> Tokenizer:
+        """The byte-level tokenizer in the library that takes every text."""
+        found = Tokenizer.from_str(self.definition)
+        found.encode_special_tokens = True
+        found.no_truncation()
+        found.no_padding()
+        return found
+
+    def _a_ids(self, text: str) -> list[int]:
+        return self.slow_a.encode(text, add_special_tokens=False).ids if _GAP.search(text) else self.a.encode_ordinary(text)
+
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Both encodings of each text; empty ones where either can't give the text back."""
         pieces = [list(_pieces(t)) for t in texts]
         flat = list(chain.from_iterable(pieces))
-        both = zip(self.a.encode_batch_fast([" " + p for p in flat], add_special_tokens=False), self.b.encode(flat, num_threads=1), strict=True)
+        both = zip((self._a_ids(" " + p) for p in flat), self.b.encode(flat, num_threads=1), strict=True)
         out = []
         for parts in pieces:
-            found = [(p, x.ids, y) for p, (x, y) in zip(parts, islice(both, len(parts)), strict=True)]
+            found = [(p, x, y) for p, (x, y) in zip(parts, islice(both, len(parts)), strict=True)]
             right = all(self._spelled(self.a_bytes, x) == b" " + p.encode() == self._spelled(self.b_bytes, y) for p, x, y in found)
             out.append(tuple(np.fromiter(chain.from_iterable(x[i] for x in found if right), np.int32) for i in (1, 2)))
         return out

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 #: Made up for the test: odd white space, marks of both vocabularies, letters of several bytes, contractions, special tokens as text.
 TEXTS = [
     "The cat sat on the mat.", "  two  blanks \n and\t\ttabs  ", "", None, " ", "\n", "a b 　c", "don't I'll WE'VE", "<|endoftext|> and <s> </s> <unk> <0x41>",
-    "a ▁ mark", "Füße ΑΒΓ дом 漢字 🎉🎉", "x" * 3_000, "1234 567,890.12", "The cat sat on the mat.", "\x00 \x1c a \x85b", "end ", "word " * 500, "a\r\n b   c ​ d ﻿ e"]
+    "a ▁ mark", "Füße ΑΒΓ дом 漢字 🎉🎉", "x" * 3_000, "a" + " " * 5_000 + "\n" * 3_000 + "b", "1234 567,890.12", "The cat sat on the mat.", "\x00 \x1c a \x85b", "end ", "word " * 500, "a\r\n b   c ​ d ﻿ e"]
 
 
 def _expected(texts):
