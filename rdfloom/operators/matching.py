@@ -163,7 +163,7 @@ def match(triples: DataFrame, patterns: Sequence[Pattern], select: Sequence[str]
             result = result.join(exists_pattern(sources[i], pat), how="left_semi")
 
     if select is not None:
-        keep = [v for v in select if v in names]
+        keep = [v for v in dict.fromkeys(select) if v in names]
         result = result.select(*[names[v] for v in keep])
         remap = {names[v]: f"v{j}" for j, v in enumerate(keep)}
         result = result.select(*[F.col(old).alias(new) for old, new in remap.items()])

@@ -116,7 +116,7 @@ def _bracket_sql(x: str) -> str:
 LINE_RE_RE2 = LINE_RE.replace("*+", "*").replace("++", "+")
 
 
-def _parsed_lines_sql(table_name: str, extra_cols: str) -> str:
+def parsed_lines_sql(table_name: str, extra_cols: str) -> str:
     return f"""_clean_{table_name} AS (
   SELECT {extra_cols}, line,
          trim(regexp_replace(line, '\\r\\z', ''), ' ' || chr(9)) AS c
@@ -138,9 +138,9 @@ def _parsed_lines_sql(table_name: str, extra_cols: str) -> str:
 # ``S`` (the ontology triple set).  Reference queries for tests start with it.
 TRIPLES_SQL = (
     "WITH "
-    + _parsed_lines_sql("nt_lines", "file, line_no, ingested_at")
+    + parsed_lines_sql("nt_lines", "file, line_no, ingested_at")
     + ",\nparsed_lines AS (SELECT * FROM _parsed_nt_lines),\n"
     + "T AS (SELECT DISTINCT s, p, o FROM _parsed_nt_lines WHERE status = 'valid'),\n"
-    + _parsed_lines_sql("schema_lines", "line_no")
+    + parsed_lines_sql("schema_lines", "line_no")
     + ",\nS AS (SELECT DISTINCT s, p, o FROM _parsed_schema_lines WHERE status = 'valid')\n"
 )

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("nt_lines", "schema_lines", "bgp_patterns", "prefixes", "manual_class_index")
+TABLES = ("nt_lines", "schema_lines", "bgp_patterns", "prefixes", "manual_class_index", "same_as_lines")
 
 
 def _norm(v):

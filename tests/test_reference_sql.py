@@ -15,6 +15,8 @@ MODULES = [
     "rdfloom.plans.graphs",
     "rdfloom.plans.layout",
     "rdfloom.plans.queries",
+    "rdfloom.plans.identity",
+    "rdfloom.streaming.changes",
     "rdfloom.streaming.ingest",
 ]
 SHARED = {"TRIPLES_SQL", "GRAPH_SQL", "LINE_RE_RE2"}
