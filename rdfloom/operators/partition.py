@@ -178,8 +178,8 @@ def assign_classes(dep: DataFrame, paths: DataFrame, centroids: DataFrame, load:
     The cluster accepts the longest prefix in which every proposal keeps its
     load below ``cap``, costs nothing, or is its first acceptance ever.  An
     accepted class joins with every class on its path (replication).  Classes
-    left after k rounds go, in order, to the reachable cluster with the lowest
-    resulting load, ties by cluster number.  Returns ``(class, cluster)``.
+    left after k rounds are dealt out evenly to the clusters that reach them, in
+    one step.  Returns ``(class, cluster)``.
     """
     # Inputs read by every round are materialized once.
     cents, _ = materialize(
@@ -243,19 +243,11 @@ def assign_classes(dep: DataFrame, paths: DataFrame, centroids: DataFrame, load:
             j,
         )
 
-    reach = dep.select("class", "centroid").join(cents, "centroid").select("class", "cluster").join(loads, "class", "left")
-    reach, _ = materialize(reach.withColumn("load", F.coalesce("load", F.lit(0.0))), 0)
-    for r in count(1):
-        left = reach.join(assigned.select("class").distinct(), "class", "left_anti")
-        after = left.join(cluster_loads(assigned), "cluster", "left").withColumn("after", F.coalesce("cl_load", F.lit(0.0)) + F.col("load"))
-        options = after.groupBy("class", "load").agg(F.sort_array(F.collect_list(F.struct("after", "cluster"))).alias("o"))
-        # A class joins if it would still pick this cluster once those before it are in.
-        before = F.sum("load").over(Window.partitionBy("cluster").orderBy("class").rowsBetween(Window.unboundedPreceding, -1))
-        chosen = options.select("class", "load", F.col("o")[0]["cluster"].alias("cluster"), F.col("o")[0]["after"].alias("after"), F.get("o", F.lit(1))["after"].alias("next"))
-        chosen = chosen.withColumn("before", before)
-        joins = F.col("before").isNull() | F.col("next").isNull() | (F.col("after") + F.col("before") <= F.col("next"))
-        first = F.min(F.when(~joins, F.col("class"))).over(Window.partitionBy("cluster"))
-        picked, rows = materialize(chosen.withColumn("stop", first).where("stop is null or class < stop").select("class", "cluster"), r)
-        if rows == 0:
-            return assigned.select("class", F.col("cluster").cast("int").alias("cluster")).distinct()
-        assigned, _ = materialize(assigned.unionByName(picked), r)
+    # What is left goes round the clusters that reach it, large classes first, beginning with the emptiest cluster.
+    left = dep.select("class", "centroid").join(cents, "centroid").join(assigned.select("class").distinct(), "class", "left_anti")
+    left = left.join(cluster_loads(assigned), "cluster", "left").groupBy("class").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("cl_load", F.lit(0.0)).alias("load"), "cluster"))).alias("open"))
+    turn = F.row_number().over(Window.partitionBy("open").orderBy(F.desc("load"), "class")) - 1
+    dealt = left.join(loads, "class", "left").withColumn("turn", turn)
+    dealt = dealt.select("class", F.expr("open[turn % size(open)].cluster").alias("cluster"))
+    return assigned.unionByName(dealt).select("class", F.col("cluster").cast("int").alias("cluster")).distinct()

@@ -1,6 +1,8 @@
 """Inputs that change, are empty or are odd; paths and assignments on small graphs worked out by hand."""
 
 from pyspark.sql import functions as F
+from rdfloom.operators.centrality import materialize
+from rdfloom.operators.matching import match
 from rdfloom.operators import partition
 from rdfloom.plans import layout, loading, partitioning, workload
 from rdfloom.plans.inputs import load_outputs
@@ -69,6 +71,26 @@ def test_leftover_classes_spread_over_clusters(spark):
     assert [r.n for r in found.groupBy("cluster").agg(F.count("*").alias("n")).collect()] == [4, 4]
 
 
+def test_rounds_of_assignment_do_not_grow_with_classes(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(partition, "materialize", lambda df, n: (rounds.append(n), materialize(df, n))[1])
+    edge = "array<struct<src:string,p:string,dst:string>>"
+    for n in (8, 40):
+        names = [f"k{i}" for i in range(n)]
+        pairs = [(c, x) for c in names[:2] for x in names[2:]]
+        tables = [spark.createDataFrame([(*x, 1.0) for x in pairs], "centroid string, class string, dependence double"),
+                  spark.createDataFrame([(c, x, [(c, "p", x)]) for c, x in pairs], f"centroid string, node string, path {edge}"),
+                  spark.createDataFrame([("k0", 1), ("k1", 2)], "class string, rank int"), spark.createDataFrame([(x, 10) for x in names], "class string, load bigint")]
+        assert partition.assign_classes(*tables, 1.0, 2).count() == n
+    assert len(rounds) % 2 == 0 and rounds[:len(rounds) // 2] == rounds[len(rounds) // 2:] and max(rounds) == 2
+
+
+def test_a_variable_selected_twice_is_one_column(spark):
+    triples = spark.createDataFrame([("<a>", "<p>", "<b>"), ("<a>", "<p>", "<c>")], "s string, p string, o string")
+    found, variables = match(triples, [("?x", "<p>", "?y")], ["?x", "?x"])
+    assert (variables, found.collect()) == (["?x"], [("<a>",), ("<a>",)])
+
+
 def test_from_text_files_to_an_answer(spark, tmp_path):
     kind = "<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>"
     (tmp_path / "in").mkdir()
