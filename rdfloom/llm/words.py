@@ -6,6 +6,7 @@ column of texts, so cost grows with bytes, not with Python objects.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -79,8 +80,19 @@ _byte_value = mixed((_byte.astype(np.uint64) + np.uint64(1)) * np.uint64(_ODD))
 _inverse = pow(_BASE, -1, 1 << 64)
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    """Give memory that is free back to the system: Python workers live on between stages, beside their executor."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def slices(texts: pa.Array, at_once: int = _BYTES_AT_ONCE) -> Iterator[pa.Array]:
     """The column in slices of about ``at_once`` bytes; a longer text is a slice of its own."""
+    release_memory()
     ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64))
     begin = 0
     while begin < len(texts):
