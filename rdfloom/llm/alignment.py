@@ -21,6 +21,7 @@ import secrets
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +78,10 @@ class Encoders:
             raise ValueError("this vocabulary has pieces that reach over blanks")
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.a_length, self.b_length = (np.array(list(map(len, x)), np.int64) for x in (self.a_bytes, self.b_bytes))
+        self.a_length, self.b_length = (np.array(list(map(len, x)), np.int32) for x in (self.a_bytes, self.b_bytes))
+        self.ids = max(len(self.a_bytes), len(self.b_bytes))
+        #: Every id in decimal with each mark that can follow it.
+        self.marked = [b"%d%c" % (i, mark) for mark in b",|;" for i in range(self.ids)]
 
     @cached_property
     def slow_a(self) -> Tokenizer:
@@ -168,40 +172,95 @@ def _list(values: np.ndarray, ends: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values, kind))
 
 
-_ALIGNED = ", ".join(f"{c}: array<int>" for c in _LISTS) + ", block: bigint, pairs: array<struct<pair: bigint, n: bigint>>"
+class Aligned(NamedTuple):
+    """Several texts, one after another: tokens, groups and links, and how many of them there are up to the end of each text."""
 
+    a: np.ndarray
+    b: np.ndarray
+    a_sizes: np.ndarray
+    b_sizes: np.ndarray
+    links: np.ndarray
+    a_upto: np.ndarray
+    b_upto: np.ndarray
+    groups_upto: np.ndarray
+    links_upto: np.ndarray
 
-def _aligned(encoders: Encoders, texts: pa.Array) -> pa.Array:
+
+def aligned(encoders: Encoders, texts: pa.Array) -> Aligned:
+    """Encode texts with both tokenizers and align them; a null is an empty text."""
     found = [x for part in slices(texts, _TEXT_BYTES) for x in encoders.encode(part.fill_null("").to_pylist())]
     a, b = (np.concatenate([np.empty(0, np.int32), *[x[i] for x in found]]) for i in (0, 1))
-    a_last, b_last = (np.cumsum([len(x[i]) for x in found]) for i in (0, 1))
-    a_end, b_end = np.cumsum(encoders.a_length[a]), np.cumsum(encoders.b_length[b])
-    used = np.diff(a_last, prepend=0) > 0
-    last = a_last[used] - 1
+    a_upto, b_upto = (np.cumsum([len(x[i]) for x in found], dtype=np.int64) for i in (0, 1))
+    a_end, b_end = np.cumsum(encoders.a_length[a], dtype=np.int32), np.cumsum(encoders.b_length[b], dtype=np.int32)
+    last = a_upto[np.diff(a_upto, prepend=0) > 0] - 1
     cuts = np.sort(np.concatenate([last, shared_cuts(a_end, b_end, np.concatenate([[0], last[:-1] + 1])[:len(last)], last)]))
-    groups = np.searchsorted(cuts, a_last)
-    pairs, n = np.unique(_links(a, b, a_end, b_end)[1], return_counts=True)
-    sizes = [np.diff(cuts, prepend=-1), np.diff(np.searchsorted(b_end, a_end[cuts]), prepend=-1)]
-    # The slice of texts is a block, whose pairs stand in its first row.
-    ends = pa.array([0, *[len(pairs)] * len(found)], pa.int32())
-    return pa.StructArray.from_arrays([
-        _list(a, a_last, pa.int32()), _list(b, b_last, pa.int32()), *[_list(x, groups, pa.int32()) for x in sizes],
-        pa.array(np.full(len(found), secrets.randbits(63)), pa.int64()),
-        pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(pairs), pa.array(n, pa.int64())], ["pair", "n"])),
-    ], [*_LISTS, "block", "pairs"])
+    first, links = _links(a, b, a_end, b_end)
+    return Aligned(
+        a, b, np.diff(cuts, prepend=-1), np.diff(np.searchsorted(b_end, a_end[cuts]), prepend=-1), links,
+        a_upto, b_upto, np.searchsorted(cuts, a_upto), np.searchsorted(first, a_upto))
 
 
 def _align(files):
-    @F.arrow_udf(f"struct<{_ALIGNED}>")
+    @F.arrow_udf("struct<" + ", ".join(f"{c}: array<int>" for c in _LISTS) + ">")
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoders = _encoders(files)
         for texts in batches:
-            parts = [_aligned(encoders, x) for x in slices(texts, _BLOCK_BYTES)]
-            yield pa.concat_arrays(parts) if parts else _aligned(encoders, texts)
+            x = aligned(encoders, texts)
+            ends = (x.a_upto, x.b_upto, x.groups_upto, x.groups_upto)
+            yield pa.StructArray.from_arrays([_list(v, e, pa.int32()) for v, e in zip(x[:4], ends, strict=True)], list(_LISTS))
 
     return align.asNondeterministic()
 
 
+def _digests(x: Aligned, encoders: Encoders) -> list[str]:
+    """SHA-256 of each text's groups: ids with a comma between tokens, a bar between tokenizers and a semicolon between groups."""
+    a_end, b_end = np.cumsum(x.a_sizes), np.cumsum(x.b_sizes)
+    a, b = x.a.astype(np.int64), x.b.astype(np.int64)
+    a[a_end - 1] += encoders.ids
+    b[b_end - 1] += 2 * encoders.ids
+    codes = np.empty(len(a) + len(b), np.int64)
+    codes[np.arange(len(a)) + np.repeat(b_end - x.b_sizes, x.a_sizes)] = a
+    codes[np.arange(len(b)) + np.repeat(a_end, x.b_sizes)] = b
+    ends = (x.a_upto + x.b_upto).tolist()
+    texts = (b"".join(map(encoders.marked.__getitem__, codes[i:j].tolist())) for i, j in zip([0, *ends], ends, strict=False))
+    return [hashlib.sha256(text[:-1]).hexdigest() if text else "" for text in texts]
+
+
+_COUNTS = ("n_a", "n_b", "n_groups", "n_links")
+_DESCRIBED = ", ".join(f"{c}: bigint" for c in _COUNTS) + ", groups_sha256: string, links: binary, block: bigint, pairs: array<struct<pair: bigint, n: bigint>>"
+
+
+def _described(encoders: Encoders, texts: pa.Array) -> pa.Array:
+    """Counts and digests of a block of texts.
+
+    The block's different pairs stand in its first row.  ``links`` has the place of
+    each link among them, in as few bytes as do.
+    """
+    x = aligned(encoders, texts)
+    pairs, place, n = np.unique(x.links, return_inverse=True, return_counts=True)
+    width = max(1, (len(pairs).bit_length() + 7) // 8)
+    packed = place.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :width].tobytes()
+    ends = (x.links_upto * width).tolist()
+    links = [packed[i:j] for i, j in zip([0, *ends], ends, strict=False)]
+    counts = [pa.array(np.diff(upto, prepend=0), pa.int64()) for upto in (x.a_upto, x.b_upto, x.groups_upto, x.links_upto)]
+    of_block = pa.ListArray.from_arrays(
+        pa.array([0, *[len(pairs)] * len(texts)], pa.int32()), pa.StructArray.from_arrays([pa.array(pairs), pa.array(n, pa.int64())], ["pair", "n"]))
+    block = pa.array(np.full(len(texts), secrets.randbits(63)), pa.int64())
+    return pa.StructArray.from_arrays(
+        [*counts, pa.array(_digests(x, encoders), pa.string()), pa.array(links, pa.binary()), block, of_block], [*_COUNTS, "groups_sha256", "links", "block", "pairs"])
+
+
+def _describe(files):
+    @F.arrow_udf(f"struct<{_DESCRIBED}>")
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoders = _encoders(files)
+        for texts in batches:
+            parts = [_described(encoders, x) for x in slices(texts, _BLOCK_BYTES)]
+            yield pa.concat_arrays(parts) if parts else _described(encoders, texts)
+
+    return describe.asNondeterministic()
+
+
 def tokenizers(spark: SparkSession, a: str | None = None, b: str | None = None):
     """Two tokenizers' files, sent to all executors: a byte-level one and one of pieces with byte fallback.
 
@@ -234,44 +293,30 @@ def pair_counts(blocks: DataFrame) -> DataFrame:
     return counts.join(counts.groupBy("b_id").agg(F.max("count").alias("most")), "b_id").select("pair", "count", (F.col("count") == F.col("most")).alias("best"))
 
 
-_SCORED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string"
+_KEPT = ("doc_id", *_COUNTS, "groups_sha256")
+_SCORED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, n_best bigint, count_sum bigint"
 
 
-def _scored(files):
-    def scored(docs: pa.Table, pairs: pa.Table) -> pa.Table:
-        """The links of a block's texts, looked up among its pairs, and a digest of each text's groups."""
-        encoders = _encoders(files)
-        docs = docs.combine_chunks()
-        lists = {c: docs[c].combine_chunks() for c in _LISTS}
-        a, b, a_sizes, b_sizes = (np.asarray(x.flatten(), np.int64) for x in lists.values())
-        n = {c: np.asarray(x.value_lengths(), np.int64) for c, x in lists.items()}
-        first, link = _links(a, b, np.cumsum(encoders.a_length[a]), np.cumsum(encoders.b_length[b]))
-        order = np.argsort(pairs["pair"].to_numpy())
-        known, count, best = (pairs[c].to_numpy()[order] for c in ("pair", "count", "best"))
-        at = np.searchsorted(known, link)
-        bounds = np.searchsorted(first, np.concatenate([[0], np.cumsum(n["a_ids"])]))
-        n_best, count_sum = (np.diff(np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[bounds]) for x in (best, count))
-
-        # The tokens of each group, first those of one tokenizer, then of the other, each with the mark behind it.
-        a_upto, b_upto = np.cumsum(a_sizes), np.cumsum(b_sizes)
-        a_mark, b_mark = np.zeros(len(a), bool), np.zeros(len(b), bool)
-        a_mark[a_upto - 1], b_mark[b_upto - 1] = True, True
-        tokens = np.empty(len(a) + len(b), object)
-        tokens[np.arange(len(a)) + np.repeat(b_upto - b_sizes, a_sizes)] = [b"%d|" % x if m else b"%d," % x for x, m in zip(a.tolist(), a_mark.tolist(), strict=True)]
-        tokens[np.arange(len(b)) + np.repeat(a_upto, b_sizes)] = [b"%d;" % x if m else b"%d," % x for x, m in zip(b.tolist(), b_mark.tolist(), strict=True)]
-        ends = np.cumsum(n["a_ids"] + n["b_ids"]).tolist()
-        texts = [b"".join(tokens[i:j])[:-1] for i, j in zip([0, *ends], ends, strict=False)]
-        return pa.table([
-            docs["doc_id"], *map(pa.array, (n["a_ids"], n["b_ids"], n["a_sizes"], np.diff(bounds), n_best, count_sum)),
-            pa.array([hashlib.sha256(x).hexdigest() if x else "" for x in texts], pa.string())], [c.split()[0] for c in _SCORED.split(", ")])
-
-    return scored
+def _scored(docs: pa.Table, pairs: pa.Table) -> pa.Table:
+    """The links of a block's texts, looked up among its pairs."""
+    order = np.argsort(pairs["pair"].to_numpy())
+    upto = np.concatenate([[0], np.cumsum(docs["n_links"].to_numpy())])
+    packed = np.frombuffer(b"".join(docs["links"].to_pylist()), np.uint8)
+    place = np.zeros((upto[-1], 4), np.uint8)
+    if len(packed):
+        place[:, :len(packed) // len(place)] = packed.reshape(len(place), -1)
+    place = order[place.view("<u4").ravel()]
+    out = docs.select(_KEPT)
+    for name, column in (("n_best", "best"), ("count_sum", "count")):
+        total = np.concatenate([[0], np.cumsum(pairs[column].to_numpy()[place], dtype=np.int64)])
+        out = out.append_column(name, pa.array(np.diff(total[upto])))
+    return out
 
 
 def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's groups and links between both tokenizers, and how common its links are in the corpus."""
-    files = tokenizers(spark)
-    found = table(spark, data_dir, "documents").select("doc_id", _align(files)("text").alias("found"))
+    found = table(spark, data_dir, "documents").select("doc_id", _describe(tokenizers(spark))("text").alias("found"))
     blocks = saved(found.select("doc_id", "found.*"), "aligned-texts")
     asked = blocks.select(F.col("block").alias("asking"), F.explode("pairs.pair").alias("pair")).join(pair_counts(blocks), "pair")
-    return blocks.select("doc_id", "block", *_LISTS).groupBy("block").cogroup(asked.groupBy("asking")).applyInArrow(_scored(files), _SCORED)
+    found = blocks.select(*_KEPT, "links", "block").groupBy("block").cogroup(asked.groupBy("asking")).applyInArrow(_scored, _SCORED)
+    return found.select("doc_id", *_COUNTS, "n_best", "count_sum", "groups_sha256")
