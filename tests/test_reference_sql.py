@@ -15,6 +15,7 @@ MODULES = [
     "rdfloom.plans.graphs",
     "rdfloom.plans.layout",
     "rdfloom.plans.queries",
+    "rdfloom.plans.extended_queries",
     "rdfloom.plans.identity",
     "rdfloom.streaming.changes",
     "rdfloom.streaming.ingest",
