@@ -130,3 +130,29 @@ def test_main_text_inside_marked_elements():
 def test_page_texts_keep_every_row(spark):
     pages = spark.createDataFrame([(1, None), (2, "<p>a"), (2, "<p>a")], "page_id bigint, html string")
     assert sorted((r.page_id, r.text) for r in extraction.extract_text(pages).collect()) == [(1, ""), (2, "a"), (2, "a")]
+
+
+def test_main_text_without_comments_and_notices():
+    article = "<h1>Title</h1><p>The story, as told here, goes on for a while.</p><p>It ends, at last.</p>"
+    text = "Title The story, as told here, goes on for a while. It ends, at last."
+    other = "<p>Great article, thanks a lot. I loved it, really, so much.</p>"
+    for name in ("user-comments", "reader-comments", "comment-body", "commentlist", "userComments", "cookie-law-info-bar", "notification", "adsbygoogle", "google-ad"):
+        assert extraction.main_text(f"<div>{article}<div class='x {name}'>{other}</div></div>") == text, name
+        assert extraction.main_text(f"<div>{article}</div><section id={name}>{other * 2}</section>") == text, name
+    assert extraction.main_text(f"<div>{article}</div><article class=comment-body>{other}</article>") == text
+    for name in ("has-comments", "comments-open", "article-and-comments", "commentary", "no-ads", "google-ad-page"):
+        assert extraction.main_text(f"<div class={name}>{article}</div>") == text, name
+
+
+def test_main_text_of_unclosed_tags():
+    """A page's time and memory grow with its length, however deep its elements are nested."""
+    for tag in ("<b>", "<div>", "<h1>", "<p><table><h1>", "</i>", "<article>"):
+        found = extraction.main_text(f"{tag}word, " * 40_000)
+        assert found.split() == ["word,"] * 40_000
+
+
+def test_page_texts(spark, tmp_path):
+    rows = [(1, "u", "<p>Ein 😀 Satz, ganz kurz.</p>"), (2, None, None), (3, "u", ""), (3, "u", "<nav>Menu</nav>")]
+    spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = sorted(map(tuple, extraction.page_texts(spark, str(tmp_path)).collect()), key=str)
+    assert found == [(1, "u", "Ein 😀 Satz, ganz kurz.", len("Ein 😀 Satz, ganz kurz.")), (2, None, "", 0), (3, "u", "", 0), (3, "u", "", 0)]
