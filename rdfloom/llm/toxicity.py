@@ -1,16 +1,20 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are trained on labelled documents: one holds the
-common words of ordinary text, the other holds them too, after words that
-toxic text uses far more often.  Every window of a few words is compressed
-with both.  Where the toxic dictionary saves bytes, the window holds something
-that only toxic text taught it, or something spelled like it.  A logistic curve
+common words of ordinary text, the other holds them too, after words and
+passages that toxic text uses far more often.  Every window of a few words is
+compressed with both.  Where the toxic dictionary saves bytes, the window holds
+something that only toxic text taught it, or something spelled like it: a toxic
+word, or ordinary words in an order that only toxic text has.  A logistic curve
 turns a document's savings into a score between 0 and 1.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
@@ -22,13 +26,18 @@ from pyspark.sql import functions as F
 from rdfloom.llm.tables import saved, table, with_columns
 from rdfloom.llm.words import ALNUM, Words, slices, words
 
-WINDOW = 4
+WINDOW = 8
 #: Letters of a word that count as its stem.
 STEM = 5
 #: Log-likelihood ratio from which a word counts as toxic.
 LEAST_GAIN = 10
+#: The same for a passage.  There are far more of them, so more are frequent in toxic text by chance.
+LEAST_PASSAGE_GAIN = 25
 ORDINARY_BYTES = 32_768
 TOXIC_BYTES = 8_192
+#: Words and bytes of the toxic passages in the dictionary.
+PASSAGE = (2, 3, 4)
+PASSAGES_BYTES = 16_384
 #: Most labelled documents of each kind that a model is fitted on.
 MOST_TOXIC, MOST_ORDINARY = 6_000, 10_000
 THRESHOLD = 0.3
@@ -120,34 +129,51 @@ def _features(found: str) -> list[Column]:
             F.log1p(F.col(f"{found}.windows").cast("double")) / 5]
 
 
+def _toxic_terms(counts: DataFrame, t_all: int, o_all: int, least: float) -> DataFrame:
+    """Terms of ``counts(term, t, o)`` that toxic text has far more often than ordinary text lets expect, best first."""
+    both = F.col("t") + F.col("o")
+    gain = (F.col("t") * F.log(F.col("t") * (t_all + o_all) / (both * t_all))
+            + F.when(F.col("o") > 0, F.col("o") * F.log(F.col("o") * (t_all + o_all) / (both * o_all))).otherwise(0.0))
+    return counts.where((F.col("t") / t_all > 4 * F.col("o") / o_all) & (gain > least)).orderBy(-gain, -F.length("term"), "term")
+
+
 def _dictionaries(labelled: DataFrame) -> Model:
-    """Choose the words of both dictionaries.
+    """Choose the words and passages of both dictionaries.
 
-    A word counts once for each pair of neighbours it stands between, so that
-    copies of a document add nothing.  Toxic words are those with a count far
-    above what ordinary text lets expect (by the likelihood ratio).
+    A term counts once for each pair of neighbours it stands between, so that
+    copies of a document add little.  Toxic terms are those with a count far
+    above what ordinary text lets expect (by the likelihood ratio).  Passages
+    with a toxic word are left out: the word alone gives them away.
     """
-    split = F.filter(F.split(F.lower("text"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda x: x != "")
+    folded = F.translate("text", ascii_uppercase, ascii_lowercase)
+    split = F.filter(F.split(folded, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda x: x != "")
     near = labelled.select("toxic", F.concat(F.array(F.lit("")), split, F.array(F.lit(""))).alias("w"))
     places = near.where("size(w) > 2").select("toxic", "w", F.posexplode("w").alias("i", "word")).where("i > 0 and i < size(w) - 1")
-    context = places.select("toxic", F.explode(F.array("word", F.left("word", F.lit(STEM)))).alias("word"),
+    context = places.select("toxic", F.explode(F.array("word", F.left("word", F.lit(STEM)))).alias("term"),
                             F.xxhash64(F.expr("w[i - 1]"), F.expr("w[i + 1]")).alias("near"))
-    counts = context.distinct().groupBy("word").agg(
-        F.count_if(F.col("toxic") == 1).alias("t"), F.count_if(F.col("toxic") == 0).alias("o"))
-    counts = saved(counts.where("t + o > 1"), "toxic-words")
+    number = (F.count_if(F.col("toxic") == 1).alias("t"), F.count_if(F.col("toxic") == 0).alias("o"))
+    counts = saved(context.distinct().groupBy("term").agg(*number).where("t + o > 1"), "toxic-words")
     total = counts.agg(F.sum("t"), F.sum("o")).first()
     t_all, o_all = max(total[0] or 0, 1), max(total[1] or 0, 1)
-    both = F.col("t") + F.col("o")
-    gain = (F.col("t") * F.log(F.col("t") * (t_all + o_all) / (both * t_all))
-            + F.when(F.col("o") > 0, F.col("o") * F.log(F.col("o") * (t_all + o_all) / (both * o_all))).otherwise(0.0))
-    toxic = counts.where((F.col("t") / t_all > 4 * F.col("o") / o_all) & (gain > LEAST_GAIN)).orderBy(-gain, "word").limit(TOXIC_BYTES // 4)
-    ordinary = counts.where("o > 0").orderBy(-F.col("o"), "word").limit(ORDINARY_BYTES // 2)
-
-    def text(rows: DataFrame, most: int) -> bytes:
-        found = " ".join(r["word"] for r in rows.select("word").collect()).encode()[:most]
-        return b" " + b" ".join(reversed(found.split())) + b" "
-
-    return Model(text(ordinary, ORDINARY_BYTES), text(toxic, TOXIC_BYTES))
+    toxic = [r["term"] for r in _toxic_terms(counts, t_all, o_all, LEAST_GAIN).limit(TOXIC_BYTES // 4).collect()]
+    ordinary = [r["term"] for r in counts.where("o > 0").orderBy(-F.col("o"), "term").limit(ORDINARY_BYTES // 2).collect()]
+
+    # Only passages that several toxic places share are looked up in ordinary text.
+    passages = F.array(*[F.struct(F.expr(f"concat_ws(' ', slice(w, i + 1, {n}))").alias("term"), F.xxhash64(F.expr("w[i - 1]"), F.expr(f"w[i + {n}]")).alias("near"))
+                         for n in PASSAGE])
+    ends = near.where(f"size(w) > {max(PASSAGE) + 1}").select("toxic", "w", F.explode(F.expr(f"sequence(1, size(w) - {max(PASSAGE) + 1})")).alias("i"))
+    found = ends.select("toxic", F.explode(passages).alias("x")).select("toxic", "x.term", "x.near")
+    shared = saved(found.where("toxic = 1").distinct().groupBy("term").agg(F.count("*").alias("n")).where("n > 2").select("term"), "toxic-passages")
+    counts = found.join(shared, "term", "left_semi").distinct().groupBy("term").agg(*number)
+    known = set(toxic)
+    rows = _toxic_terms(counts, t_all, o_all, LEAST_PASSAGE_GAIN).limit(PASSAGES_BYTES).collect()
+    longer = [r["term"] for r in rows if known.isdisjoint(x for w in r["term"].split(" ") for x in (w, w[:STEM]))]
+
+    def text(terms: list[str], most: int) -> bytes:
+        size = list(accumulate(len(x.encode()) + 1 for x in terms))
+        return " ".join(["", *reversed(terms[:bisect_right(size, most)]), ""]).encode()
+
+    return Model(text(ordinary, ORDINARY_BYTES), text(longer, PASSAGES_BYTES) + text(toxic, TOXIC_BYTES))
 
 
 def fit(docs: DataFrame, labels: DataFrame, most_toxic: int = MOST_TOXIC, most_ordinary: int = MOST_ORDINARY) -> Model:

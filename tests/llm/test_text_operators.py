@@ -164,6 +164,20 @@ def test_toxicity_on_held_out_texts(spark, texts):
     assert all(0 <= x.score < toxicity.THRESHOLD for x in odd)
 
 
+def test_toxic_passage_of_ordinary_words(spark, texts):
+    # Invented text, in which only the order of four common words marks a toxic one.
+    r = random.Random(6)
+    words = sorted({"".join(r.choice("aeiorstnl") for _ in range(r.randint(3, 7))) for _ in range(300)})
+    passage = r.sample(words, 4)
+    made = [" ".join(r.choices(words, k=r.randint(9, 50)) + (passage if i % 4 == 0 else r.sample(passage, 1)) + r.choices(words, k=20)) for i in range(1200)]
+    docs = texts(made)
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    model = toxicity.fit(docs, labels.where(~toxicity.held_out()))
+    found = [(x.doc_id % 4 == 0, x.score >= toxicity.THRESHOLD) for x in toxicity.score(docs, model).where(toxicity.held_out()).collect()]
+    caught, wrong = [p for t, p in found if t], [p for t, p in found if not t]
+    assert sum(caught) >= 0.7 * len(caught) and sum(wrong) <= 0.1 * len(wrong)
+
+
 def test_empty_tables(spark, texts):
     docs, none = texts(["x"]).where("false"), spark.createDataFrame([], "item_id bigint, text string")
     assert decontamination.find_benchmark(docs, none).count() == 0
