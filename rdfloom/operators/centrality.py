@@ -3,13 +3,17 @@
 The graph is undirected and unweighted; parallel edges are separate paths and
 self-loops are ignored.  All sources advance together, one level per round:
 
-    frontier(d) join adjacency  ->  drop nodes seen at levels d and d-1
-                                ->  sum path counts per (source, node)
+    frontier(d) join adjacency  ->  sum path counts per node
+                                ->  drop nodes seen at levels d and d-1
 
 In an undirected graph a neighbour of a level-d node lies at level d-1, d or
-d+1, so the anti-join only needs the last two levels, not everything visited.
-Every level is checkpointed, which cuts the lineage and lets a job survive the
-loss of executors.  The loop stops when the frontier is empty.
+d+1, so only the last two levels need to be left out, not everything visited.
+
+Terms are long and most nodes are reached from every source, so nodes are
+numbered and a row holds one node's path counts for a block of sources, one
+column for each.  An edge then carries one row a level for the whole block.
+Every level is written as Parquet, which cuts the lineage, lets a job survive
+the loss of executors and stores absent and repeated counts in next to no space.
 
 Betweenness follows Brandes (2001): the forward search gives hop counts and
 path counts, then dependencies flow back along the shortest-path DAG one level
@@ -20,16 +24,29 @@ from __future__ import annotations
 
 from functools import reduce
 from itertools import count
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rdfloom.operators.graph import term_dictionary
 from rdfloom.sources.store import workspace
 
 # Levels between reliable checkpoints; levels in between are persisted.  Every
 # level by default: deep plans of persisted levels cost more to plan than the
 # checkpoint costs to write, and a lost executor then costs one level at most.
 CHECKPOINT_EVERY = 1
+# Sources that share a row.
+BLOCK = 16
+
+
+def each(sql: str) -> list[str]:
+    """An SQL expression for every source of a block: ``{i}`` is its place, ``{bit}`` its bit."""
+    return [sql.format(i=i, bit=1 << i) for i in range(BLOCK)]
+
+
+# The sources that a row has counts for, as bits of one number.
+SLOTS = "(" + " + ".join(each("if(n{i} IS NULL, 0, {bit})")) + ")"
 
 
 def adjacency(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -56,29 +73,59 @@ def materialize(df: DataFrame, round_no: int, every: int = CHECKPOINT_EVERY) ->
     return df, df.count()
 
 
-def bfs_levels(adj: DataFrame, sources: DataFrame) -> list[DataFrame]:
-    """Levels of a multi-source BFS: level d holds ``(source, node, hops, n_paths)``.
+def stored(df: DataFrame) -> tuple[DataFrame, int]:
+    """Write one round's table as Parquet beside the checkpoints; returns (table, rows)."""
+    spark = df.sparkSession
+    workspace(spark)
+    folder = f"{spark.sparkContext.getCheckpointDir()}/round-{uuid4().hex}"
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder), int(obs.get["rows"])
 
-    ``sources`` has one column ``source``.  Each level is checkpointed.
+
+def numbered(edges: DataFrame, sources: DataFrame, src: str, dst: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The graph with numbers for terms: ``(ids, adjacency, starts)``.
+
+    ``ids`` has ``(term, id)`` of every node, ``starts`` has each source's
+    ``(source, node, block, slot)``: its row block and its column there.
     """
-    level0 = sources.select(
-        F.col("source"), F.col("source").alias("node"), F.lit(0).alias("hops"), F.lit(1.0).alias("n_paths")
-    ).distinct()
-    levels = [materialize(level0, 0)[0]]
-    for d in count(1):
-        frontier = levels[-1]
-        seen = frontier.select("source", "node")
-        if len(levels) > 1:
-            seen = seen.unionAll(levels[-2].select("source", "node"))
-        step = (
-            frontier.join(adj, frontier["node"] == adj["u"])
-            .select("source", F.col("v").alias("node"), (F.col("n_paths") * F.col("mult")).alias("w"))
-            .join(seen, ["source", "node"], "left_anti")
-            .groupBy("source", "node")
-            .agg(F.sum("w").alias("n_paths"))
-            .select("source", "node", F.lit(d).alias("hops"), "n_paths")
-        )
-        nxt, rows = materialize(step, d)
+    ends = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where("src != dst")
+    sources = sources.select("source").distinct()
+    terms = ends.select(F.explode(F.array("src", "dst")).alias("term")).unionAll(sources.select("source"))
+    ids, _ = stored(term_dictionary(terms.distinct()))
+    pairs = (
+        ends.join(ids.select(F.col("term").alias("src"), F.col("id").alias("u")), "src")
+        .join(ids.select(F.col("term").alias("dst"), F.col("id").alias("v")), "dst")
+    )
+    adj, _ = stored(adjacency(pairs, "u", "v"))
+    order = term_dictionary(sources, "source").select(F.col("term").alias("source"), F.col("id").alias("n"))
+    starts, _ = stored(
+        order.join(ids.withColumnRenamed("term", "source"), "source")
+        .select("source", F.col("id").alias("node"), F.floor(F.col("n") / BLOCK).alias("block"), (F.col("n") % BLOCK).cast("int").alias("slot"))
+    )
+    return ids, adj, starts
+
+
+def spread(level: DataFrame, adj: DataFrame, *extra: str) -> DataFrame:
+    """The counts of a level's nodes carried over every edge: ``(block, node, n0..)`` of the neighbours."""
+    return level.withColumnRenamed("node", "u").join(adj, "u").selectExpr("block", "v AS node", *extra, *each("n{i} * mult AS n{i}"))
+
+
+def bfs_levels(adj: DataFrame, starts: DataFrame) -> list[DataFrame]:
+    """Levels of a multi-source BFS: level d holds ``(block, node, n0..)``.
+
+    ``n{i}`` is the number of shortest paths from the block's source ``i`` to
+    the node, null unless the node is ``d`` hops away from it.
+    """
+    level0 = starts.groupBy("block", "node").agg(F.bit_or(F.expr("shiftleft(1, slot)")).alias("slots"))
+    levels = [stored(level0.selectExpr("block", "node", *each("if(slots & {bit} != 0, 1D, NULL) AS n{i}")))[0]]
+    while True:
+        found = spread(levels[-1], adj, "0 AS seen")
+        for last in levels[-2:]:
+            found = found.unionAll(last.selectExpr("block", "node", f"{SLOTS} AS seen", *each("CAST(NULL AS double) AS n{i}")))
+        sums = found.groupBy("block", "node").agg(F.bit_or("seen").alias("seen"), *map(F.expr, each("sum(n{i}) AS n{i}")))
+        step = sums.selectExpr("block", "node", *each("if(seen & {bit} = 0, n{i}, NULL) AS n{i}")).where(f"{SLOTS} != 0")
+        nxt, rows = stored(step)
         if rows == 0:
             return levels
         levels.append(nxt)
@@ -93,56 +140,51 @@ def bfs(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str = "dst"
 
     Returns ``(source, node, hops int, n_paths double, preds array<string>)``;
     the source itself has hops 0, one path and no predecessors.
+
+    The hops of two neighbours differ by one at most, so their remainders by 3
+    tell which of them precedes the other.  A node's row lists its neighbours
+    once for all sources of the block, each with the sources it precedes it for.
     """
-    # The adjacency is read by every level: materialize it once.
-    adj, _ = materialize(adjacency(edges, src, dst), 0)
-    levels = bfs_levels(adj, sources)
-    rows = [levels[0].withColumn("preds", F.array().cast("array<string>"))]
-    for d in range(1, len(levels)):
-        up = levels[d - 1].select("source", F.col("node").alias("u"))
-        preds = (
-            up.join(adj, "u")
-            .join(levels[d].select("source", F.col("node").alias("v")), ["source", "v"], "left_semi")
-            .groupBy("source", "v")
-            .agg(F.sort_array(F.collect_set("u")).alias("preds"))
-        )
-        rows.append(levels[d].join(preds.withColumnRenamed("v", "node"), ["source", "node"]))
-    return union_levels(rows).select(
-        "source", "node", F.col("hops").cast("int").alias("hops"), F.col("n_paths").cast("double").alias("n_paths"), "preds"
+    ids, adj, starts = numbered(edges, sources, src, dst)
+    levels = bfs_levels(adj, starts)
+    reached = union_levels([
+        level.selectExpr("block", "node", *each("n{i}"), *each(f"if(n{{i}} IS NULL, NULL, {d}) AS h{{i}}"),
+                         *[f"{SLOTS if r == d % 3 else 0} AS r{r}" for r in range(3)])
+        for d, level in enumerate(levels)
+    ]).groupBy("block", "node").agg(*map(F.expr, [
+        *each("max(n{i}) AS n{i}"), *each("max(h{i}) AS h{i}"), *[f"bit_or(r{r}) AS r{r}" for r in range(3)]]))
+    reached, _ = stored(reached.join(ids.withColumnRenamed("id", "node"), "node"))
+    before = reached.selectExpr("block", "node AS u", "term", "r0 AS b0", "r1 AS b1", "r2 AS b2")
+    preds = (
+        before.join(adj.selectExpr("u", "v AS node"), "u").join(reached.select("block", "node", "r0", "r1", "r2"), ["block", "node"])
+        .selectExpr("block", "node", "struct(term, (b0 & r1) | (b1 & r2) | (b2 & r0) AS slots) AS pred").where("pred.slots != 0")
+        .groupBy("block", "node").agg(F.sort_array(F.collect_list("pred")).alias("preds"))
+    )
+    found = ", ".join(each("struct({i} AS slot, h{i} AS hops, n{i} AS n_paths)"))
+    return (
+        reached.join(preds, ["block", "node"], "left")
+        .selectExpr("block", "term AS node", "preds", f"inline(array({found}))").where("hops IS NOT NULL")
+        .join(starts.select("source", "block", "slot"), ["block", "slot"])
+        .selectExpr("source", "node", "hops", "n_paths",
+                    "coalesce(transform(filter(preds, p -> p.slots & shiftleft(1, slot) != 0), p -> p.term), CAST(array() AS array<string>)) AS preds")
     )
 
 
 def dependencies(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Brandes dependencies ``(source, node, delta)`` of every node reached from each source."""
-    # The adjacency is read by every level: materialize it once.
-    adj, _ = materialize(adjacency(edges, src, dst), 0)
-    levels = bfs_levels(adj, sources)
-    deepest = len(levels) - 1
-    delta = levels[deepest].select("source", "node", F.lit(0.0).alias("delta"))
-    out = [delta]
-    for d in range(deepest, 1, -1):
-        up = levels[d - 1].select("source", F.col("node").alias("v"), F.col("n_paths").alias("sigma_v"))
-        down = levels[d].select("source", F.col("node").alias("w"), F.col("n_paths").alias("sigma_w"))
-        dw = delta.select("source", F.col("node").alias("w"), "delta")
-        contrib = (
-            up.join(adj.select(F.col("u").alias("v"), F.col("v").alias("w"), "mult"), "v")
-            .join(down, ["source", "w"])
-            .join(dw, ["source", "w"], "left")
-            .select(
-                "source", "v",
-                (F.col("sigma_v") * F.col("mult") / F.col("sigma_w") * (1.0 + F.coalesce("delta", F.lit(0.0)))).alias("c"),
-            )
-            .groupBy("source", "v")
-            .agg(F.sum("c").alias("delta"))
-        )
-        delta, _ = materialize(
-            levels[d - 1].select("source", F.col("node").alias("v"))
-            .join(contrib, ["source", "v"], "left")
-            .select("source", F.col("v").alias("node"), F.coalesce("delta", F.lit(0.0)).alias("delta")),
-            deepest - d + 1,
-        )
-        out.append(delta)
-    return union_levels(out)
+    """Brandes dependencies ``(term, delta)``: each node's, summed over the sources other than itself."""
+    ids, adj, starts = numbered(edges, sources, src, dst)
+    levels = bfs_levels(adj, starts)
+    # What a node passes on to each node before it, for every path that reaches that one.
+    passed = levels[-1].selectExpr("block", "node", *each("1 / n{i} AS n{i}"))
+    out = [passed.selectExpr("node", "0D AS delta")]
+    for level in levels[-2:0:-1]:
+        got = spread(passed, adj).groupBy("block", "node").agg(*map(F.expr, each("sum(n{i}) AS g{i}")))
+        passed, _ = stored(level.join(got, ["block", "node"], "left").selectExpr(
+            "block", "node", " + ".join(each("coalesce(n{i} * g{i}, 0D)")) + " AS delta",
+            *each("(1 + n{i} * coalesce(g{i}, 0D)) / n{i} AS n{i}")))
+        out.append(passed.select("node", "delta"))
+    total = union_levels(out).groupBy("node").agg(F.sum("delta").alias("delta"))
+    return total.join(ids.withColumnRenamed("id", "node"), "node").select("term", "delta")
 
 
 def betweenness(edges: DataFrame, vertices: DataFrame, sources: DataFrame | None = None,
@@ -161,8 +203,7 @@ def betweenness(edges: DataFrame, vertices: DataFrame, sources: DataFrame | None
     if n <= 2:
         return vertices.select("term", F.lit(0.0).alias("betweenness"))
     norm = float((n - 1) * (n - 2))
-    dep = dependencies(edges, sources, src, dst).where(F.col("source") != F.col("node"))
-    total = dep.groupBy(F.col("node").alias("term")).agg(F.sum("delta").alias("bc"))
+    total = dependencies(edges, sources, src, dst).withColumnRenamed("delta", "bc")
     return vertices.select("term").join(total, "term", "left").select(
         "term", (F.coalesce("bc", F.lit(0.0)) * F.lit(scale) / F.lit(norm)).alias("betweenness")
     )
