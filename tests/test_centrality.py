@@ -8,7 +8,7 @@ from fractions import Fraction
 
 import pytest
 
-from rdfloom.operators.centrality import betweenness, bfs
+from rdfloom.operators.centrality import betweenness, bfs, bfs_levels, numbered
 
 SMALL = {
     "path": ([("a", "b"), ("b", "c"), ("c", "d"), ("d", "e")],
@@ -97,3 +97,23 @@ def test_bfs_counts_parallel_edges(spark):
     assert rows["a"].hops == 0 and rows["a"].n_paths == 1.0 and rows["a"].preds == []
     assert rows["b"].hops == 1 and rows["b"].n_paths == 2.0
     assert rows["c"].hops == 2 and rows["c"].n_paths == 3.0 and rows["c"].preds == ["b", "d"]
+
+
+def test_sources_share_the_rows_of_a_node(spark):
+    rnd = random.Random(5)
+    vertices = [f"v{i:02}" for i in range(20)]
+    edges = [*zip(vertices, vertices[1:]), *((rnd.choice(vertices), rnd.choice(vertices)) for _ in range(8))]
+    e, vx = _frames(spark, edges, vertices)
+    _, adj, starts = numbered(e, vx.withColumnRenamed("term", "source"), "src", "dst")
+    assert all(level.count() <= 2 * len(vertices) for level in bfs_levels(adj, starts))
+    got = {r.term: r.betweenness for r in betweenness(e, vx).collect()}
+    assert got == pytest.approx(brandes(edges, vertices), rel=1e-9, abs=1e-12)
+
+
+def test_bfs_from_more_sources_than_share_a_row(spark):
+    leaves = [f"l{i:02}" for i in range(18)]
+    e, _ = _frames(spark, [("h", leaf) for leaf in leaves], [])
+    rows = {(r.source, r.node): (r.hops, r.n_paths, r.preds)
+            for r in bfs(e, spark.createDataFrame([(leaf,) for leaf in leaves], "source string")).collect()}
+    want = {(a, b): (2, 1.0, ["h"]) if a != b else (0, 1.0, []) for a in leaves for b in leaves}
+    assert rows == want | {(a, "h"): (1, 1.0, [a]) for a in leaves}
