@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from compare import diff
 from rdfloom.streaming import ingest
 
-TABLES = ("nt_lines", "schema_lines", "bgp_patterns", "prefixes", "manual_class_index")
+TABLES = ("nt_lines", "schema_lines", "bgp_patterns", "prefixes", "manual_class_index", "same_as_lines")
 
 
 def _copy(src: str) -> str:
@@ -53,3 +53,26 @@ def test_upsert_applies_a_correction(spark, sf_small):
     latest = ingest.latest_delivery_triples(spark, folder)
     n_spark, n_ref, only_spark, only_ref = diff(latest, folder, ingest.LATEST_DELIVERY_TRIPLES_SQL)
     assert not only_spark and not only_ref
+
+
+def test_small_files_share_a_batch(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines, out = os.path.join(folder, "lines"), os.path.join(folder, "out")
+    os.mkdir(lines)
+
+    def deliver(name: str, *objects: str) -> None:
+        pq.write_table(pa.table({
+            "file": [name] * len(objects), "line_no": list(range(len(objects))), "line": [f"<a> <b> <{o}> ." for o in objects],
+            "ingested_at": [datetime.datetime(2024, 1, 1)] * len(objects)}), os.path.join(lines, name + ".parquet"))
+
+    def ingest_all() -> tuple[list[str], int]:
+        ingest.start_triple_stream(spark, lines, out)
+        commits = [f for f in os.listdir(f"{out}/_checkpoints/triples/commits") if f.isdigit()]
+        return sorted(r.o for r in spark.read.parquet(f"{out}/triples").collect()), len(commits)
+
+    for i in range(4):
+        deliver(f"f{i}", "same", f"o{i}")
+    first, batches = ingest_all()
+    assert first == ["<o0>", "<o1>", "<o2>", "<o3>", "<same>"] and batches <= 2
+    deliver("late", "same", "new")
+    assert ingest_all()[0] == ["<new>", *first]
