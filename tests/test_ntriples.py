@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from rdfloom.plans import inputs
 from rdfloom.sources.ntriples import parse_lines
 
 # Made-up lines for the test, covering the tolerated dirt and the rejects.
@@ -112,3 +113,11 @@ def test_random_lines_agree_with_a_plain_regex(spark):
             n_valid += 1
             assert (row["s"], row["p"], row["o"]) == terms, repr(s)
     assert n_valid > 20
+
+
+def test_a_large_load_gets_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr(inputs, "LINES_PER_TASK", 100)
+    lines = spark.range(3000).selectExpr(
+        "'f' AS file", "id AS line_no", "timestamp'2024-01-01' AS ingested_at", "concat('<s', id % 2000, '> <p> <o> .') AS line")
+    out = inputs.load_outputs(parse_lines(lines), 3000)
+    assert out.count() == 2000 and out.rdd.getNumPartitions() == 30
