@@ -14,6 +14,7 @@ numbered and a row holds one node's path counts for a block of sources, one
 column for each.  An edge then carries one row a level for the whole block.
 Every level is written as Parquet, which cuts the lineage, lets a job survive
 the loss of executors and stores absent and repeated counts in next to no space.
+The edges are dealt to the executors by node once; only a level's counts move.
 
 Betweenness follows Brandes (2001): the forward search gives hop counts and
 path counts, then dependencies flow back along the shortest-path DAG one level
@@ -22,15 +23,16 @@ per round, from the deepest level to the sources.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
-from itertools import count
-from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rdfloom.operators.graph import term_dictionary
-from rdfloom.sources.store import workspace
+from rdfloom.sources.store import stored, workspace
 
 # Levels between reliable checkpoints; levels in between are persisted.  Every
 # level by default: deep plans of persisted levels cost more to plan than the
@@ -38,6 +40,8 @@ from rdfloom.sources.store import workspace
 CHECKPOINT_EVERY = 1
 # Sources that share a row.
 BLOCK = 16
+# Edges of a large graph that one task keeps.
+EDGES_PER_SHARE = 1_000_000
 
 
 def each(sql: str) -> list[str]:
@@ -73,14 +77,20 @@ def materialize(df: DataFrame, round_no: int, every: int = CHECKPOINT_EVERY) ->
     return df, df.count()
 
 
-def stored(df: DataFrame) -> tuple[DataFrame, int]:
-    """Write one round's table as Parquet beside the checkpoints; returns (table, rows)."""
-    spark = df.sparkSession
-    workspace(spark)
-    folder = f"{spark.sparkContext.getCheckpointDir()}/round-{uuid4().hex}"
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder), int(obs.get["rows"])
+@contextmanager
+def dealt(adj: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """The adjacency kept on the executors' disks by ``u``, in how many shares it says.
+
+    Joins on ``u`` then don't move it again.  Few large shares let counts of the
+    same neighbour be added up before they move.
+    """
+    shares = max(adj.sparkSession.sparkContext.defaultParallelism, adj.count() // EDGES_PER_SHARE)
+    near = adj.repartition(shares, "u").sortWithinPartitions("u").persist(StorageLevel.DISK_ONLY)
+    try:
+        near.count()
+        yield near, shares
+    finally:
+        near.unpersist()
 
 
 def numbered(edges: DataFrame, sources: DataFrame, src: str, dst: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -106,21 +116,25 @@ def numbered(edges: DataFrame, sources: DataFrame, src: str, dst: str) -> tuple[
     return ids, adj, starts
 
 
-def spread(level: DataFrame, adj: DataFrame, *extra: str) -> DataFrame:
+def spread(level: DataFrame, adj: DataFrame, shares: int | None, *extra: str) -> DataFrame:
     """The counts of a level's nodes carried over every edge: ``(block, node, n0..)`` of the neighbours."""
-    return level.withColumnRenamed("node", "u").join(adj, "u").selectExpr("block", "v AS node", *extra, *each("n{i} * mult AS n{i}"))
+    frontier = level.withColumnRenamed("node", "u")
+    if shares:
+        frontier = frontier.repartition(shares, "u")
+    return frontier.join(adj, "u").selectExpr("block", "v AS node", *extra, *each("n{i} * mult AS n{i}"))
 
 
-def bfs_levels(adj: DataFrame, starts: DataFrame) -> list[DataFrame]:
+def bfs_levels(adj: DataFrame, starts: DataFrame, shares: int | None = None) -> list[DataFrame]:
     """Levels of a multi-source BFS: level d holds ``(block, node, n0..)``.
 
     ``n{i}`` is the number of shortest paths from the block's source ``i`` to
-    the node, null unless the node is ``d`` hops away from it.
+    the node, null unless the node is ``d`` hops away from it.  ``shares`` is given
+    for an adjacency from ``dealt``.
     """
     level0 = starts.groupBy("block", "node").agg(F.bit_or(F.expr("shiftleft(1, slot)")).alias("slots"))
     levels = [stored(level0.selectExpr("block", "node", *each("if(slots & {bit} != 0, 1D, NULL) AS n{i}")))[0]]
     while True:
-        found = spread(levels[-1], adj, "0 AS seen")
+        found = spread(levels[-1], adj, shares, "0 AS seen")
         for last in levels[-2:]:
             found = found.unionAll(last.selectExpr("block", "node", f"{SLOTS} AS seen", *each("CAST(NULL AS double) AS n{i}")))
         sums = found.groupBy("block", "node").agg(F.bit_or("seen").alias("seen"), *map(F.expr, each("sum(n{i}) AS n{i}")))
@@ -146,7 +160,8 @@ def bfs(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str = "dst"
     once for all sources of the block, each with the sources it precedes it for.
     """
     ids, adj, starts = numbered(edges, sources, src, dst)
-    levels = bfs_levels(adj, starts)
+    with dealt(adj) as (near, shares):
+        levels = bfs_levels(near, starts, shares)
     reached = union_levels([
         level.selectExpr("block", "node", *each("n{i}"), *each(f"if(n{{i}} IS NULL, NULL, {d}) AS h{{i}}"),
                          *[f"{SLOTS if r == d % 3 else 0} AS r{r}" for r in range(3)])
@@ -173,16 +188,17 @@ def bfs(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str = "dst"
 def dependencies(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Brandes dependencies ``(term, delta)``: each node's, summed over the sources other than itself."""
     ids, adj, starts = numbered(edges, sources, src, dst)
-    levels = bfs_levels(adj, starts)
-    # What a node passes on to each node before it, for every path that reaches that one.
-    passed = levels[-1].selectExpr("block", "node", *each("1 / n{i} AS n{i}"))
-    out = [passed.selectExpr("node", "0D AS delta")]
-    for level in levels[-2:0:-1]:
-        got = spread(passed, adj).groupBy("block", "node").agg(*map(F.expr, each("sum(n{i}) AS g{i}")))
-        passed, _ = stored(level.join(got, ["block", "node"], "left").selectExpr(
-            "block", "node", " + ".join(each("coalesce(n{i} * g{i}, 0D)")) + " AS delta",
-            *each("(1 + n{i} * coalesce(g{i}, 0D)) / n{i} AS n{i}")))
-        out.append(passed.select("node", "delta"))
+    with dealt(adj) as (near, shares):
+        levels = bfs_levels(near, starts, shares)
+        # What a node passes on to each node before it, for every path that reaches that one.
+        passed = levels[-1].selectExpr("block", "node", *each("1 / n{i} AS n{i}"))
+        out = [passed.selectExpr("node", "0D AS delta")]
+        for level in levels[-2:0:-1]:
+            got = spread(passed, near, shares).groupBy("block", "node").agg(*map(F.expr, each("sum(n{i}) AS g{i}")))
+            passed, _ = stored(level.join(got, ["block", "node"], "left").selectExpr(
+                "block", "node", " + ".join(each("coalesce(n{i} * g{i}, 0D)")) + " AS delta",
+                *each("(1 + n{i} * coalesce(g{i}, 0D)) / n{i} AS n{i}")))
+            out.append(passed.select("node", "delta"))
     total = union_levels(out).groupBy("node").agg(F.sum("delta").alias("delta"))
     return total.join(ids.withColumnRenamed("id", "node"), "node").select("term", "delta")
 
@@ -197,9 +213,9 @@ def betweenness(edges: DataFrame, vertices: DataFrame, sources: DataFrame | None
     Vertices never on a shortest path, isolated ones included, get 0; every
     value is 0 when ``n <= 2``.
     """
+    vertices, n = stored(vertices.select("term"))
     if sources is None:
         sources = vertices.select(F.col("term").alias("source"))
-    n = vertices.count()
     if n <= 2:
         return vertices.select("term", F.lit(0.0).alias("betweenness"))
     norm = float((n - 1) * (n - 2))

@@ -8,7 +8,7 @@ from fractions import Fraction
 
 import pytest
 
-from rdfloom.operators.centrality import betweenness, bfs, bfs_levels, numbered
+from rdfloom.operators.centrality import betweenness, bfs, bfs_levels, dealt, each, numbered, spread
 
 SMALL = {
     "path": ([("a", "b"), ("b", "c"), ("c", "d"), ("d", "e")],
@@ -117,3 +117,18 @@ def test_bfs_from_more_sources_than_share_a_row(spark):
             for r in bfs(e, spark.createDataFrame([(leaf,) for leaf in leaves], "source string")).collect()}
     want = {(a, b): (2, 1.0, ["h"]) if a != b else (0, 1.0, []) for a in leaves for b in leaves}
     assert rows == want | {(a, "h"): (1, 1.0, [a]) for a in leaves}
+
+
+def test_levels_do_not_move_the_edges(spark, capsys):
+    e, vx = _frames(spark, [("a", "b"), ("b", "c"), ("c", "d")], ["a"])
+    _, adj, starts = numbered(e, vx.withColumnRenamed("term", "source"), "src", "dst")
+    level = starts.selectExpr("block", "node", *each("1D AS n{i}"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with dealt(adj) as (near, shares):
+            spread(level, near, shares).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "ENSURE_REQUIREMENTS" not in plan
