@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import random
 import tempfile
 
 import pyarrow as pa
@@ -76,3 +77,18 @@ def test_small_files_share_a_batch(spark):
     assert first == ["<o0>", "<o1>", "<o2>", "<o3>", "<same>"] and batches <= 2
     deliver("late", "same", "new")
     assert ingest_all()[0] == ["<new>", *first]
+
+
+def test_state_does_not_hold_long_literals(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines, out = os.path.join(folder, "lines"), os.path.join(folder, "out")
+    os.mkdir(lines)
+    rnd = random.Random(3)
+    texts = ["".join(rnd.choices("0123456789abcdef", k=20_000)) for _ in range(100)]
+    pq.write_table(pa.table({
+        "file": ["f"] * 200, "line_no": list(range(200)), "line": [f'<a> <b> "{t}" .' for t in texts * 2],
+        "ingested_at": [datetime.datetime(2024, 1, 1)] * 200}), os.path.join(lines, "f.parquet"))
+    ingest.start_triple_stream(spark, lines, out)
+    assert sorted(r.o for r in spark.read.parquet(f"{out}/triples").collect()) == sorted(f'"{t}"' for t in texts)
+    state = sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(f"{out}/_checkpoints/triples/state") for f in files)
+    assert state < 500_000
