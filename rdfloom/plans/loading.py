@@ -9,6 +9,7 @@ from rdfloom.functions.terms import (
     predicate_key,
     simple_predicate_name,
     strip_brackets as strip_term,
+    triple_digest,
     triple_kind,
 )
 from rdfloom.plans.inputs import TRIPLES_SQL, instance_triples, quarantine, schema_triples, table, table_path
@@ -70,7 +71,7 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(st == SKIPPED).alias("n_skipped"),
         F.count_if(st == REJECTED).alias("n_rejected"),
         F.count_if(st == VALID).alias("n_valid"),
-        F.countDistinct("s", "p", "o").alias("n_triples"),
+        F.countDistinct(triple_digest()).alias("n_triples"),
     )
 
 
