@@ -150,3 +150,15 @@ def test_assignment_balance_adds_up(spark, sf_small):
     assigned = partitioning.assign_classes(spark, sf_small).collect()
     assert sum(r.n_classes for r in rows) == len(assigned)
     assert all(0 <= r.n_replicated <= r.n_classes for r in rows)
+
+
+def test_storage_keys_are_the_same_for_frequent_and_rare_predicates(spark, monkeypatch):
+    from rdfloom.functions.terms import predicate_key
+    from rdfloom.sources import layout as files
+
+    monkeypatch.setattr(files, "COMMON_PREDICATES", 1)
+    rows = [("<s>", p, "<o>") for p in ["<http://x/a-b>"] * 3 + ["<http://x/A_b>"] * 2 + ["<q>"]]
+    triples = spark.createDataFrame(rows, "s string, p string, o string")
+    keyed = files.with_keys(triples, triples)
+    assert keyed.count() == len(rows)
+    assert keyed.where(F.col("p_key") != predicate_key("p")).isEmpty()
