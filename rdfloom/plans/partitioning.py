@@ -173,7 +173,7 @@ def partition_graph(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame
     index = saved_assignment(spark, data_dir, k)
     saved_parquet(spark, base + "/class_index", lambda: lay.class_index(index)[0].coalesce(1))
     saved_parquet(spark, base + "/entity_type_index", lambda: graph.entity_type_index(triples))
-    folder = run_stage(spark, base + "/layout", lambda f: write_layout(lay.place_triples(triples, index, k), f))
+    folder = run_stage(spark, base + "/layout", lambda f: write_layout(lay.place_triples(triples, index, k), f, triples=triples))
     placed = read_layout(spark, folder)
     saved_parquet(spark, base + "/cluster_sizes", lambda: lay.cluster_sizes(placed).coalesce(1))
     saved_parquet(spark, base + "/entity_predicate_index", lambda: lay.entity_predicate_index(placed, triples))
