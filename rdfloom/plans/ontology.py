@@ -11,7 +11,7 @@ from rdfloom.functions.terms import RDF_TYPE, is_literal
 from rdfloom.operators.centrality import materialize
 from rdfloom.operators.stats import class_pair_cardinality
 from rdfloom.plans.inputs import instance_triples, schema_triples, work_dir
-from rdfloom.sources.store import saved_parquet
+from rdfloom.sources.store import saved_parquet, tasks_for
 
 RDFS = "<http://www.w3.org/2000/01/rdf-schema#"
 SUBCLASS = RDFS + "subClassOf>"
@@ -34,6 +34,13 @@ def superclasses(schema: DataFrame) -> DataFrame:
         found, _ = materialize(found.unionByName(last), r)
 
 
+def unstated(stated: DataFrame, implied: DataFrame) -> DataFrame:
+    """The distinct implied ``(term, class)`` that are not stated."""
+    both = implied.withColumn("stated", F.lit(False)).unionByName(stated.withColumn("stated", F.lit(True)))
+    found = both.repartition(tasks_for(stated), "term", "class").groupBy("term", "class").agg(F.max("stated").alias("stated"))
+    return found.where(~F.col("stated")).select("term", "class")
+
+
 def materialize_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Memberships that subclass relations imply and the data doesn't state.
 
@@ -43,7 +50,7 @@ def materialize_types(spark: SparkSession, data_dir: str) -> DataFrame:
     triples = instance_triples(spark, data_dir)
     stated = triples.where(F.col("p") == RDF_TYPE).select(F.col("s").alias("term"), F.col("o").alias("class"))
     up = superclasses(schema_triples(spark, data_dir))
-    implied = stated.join(up, "class").select("term", F.col("superclass").alias("class")).distinct().join(stated, ["term", "class"], "left_anti")
+    implied = unstated(stated, stated.join(up, "class").select("term", F.col("superclass").alias("class")))
     base = work_dir(spark, data_dir, "nt_lines", "schema_lines")
     new = saved_parquet(spark, base + "/implied_types", lambda: implied)
     typed = new.select(F.col("term").alias("s"), F.lit(RDF_TYPE).alias("p"), F.col("class").alias("o"))

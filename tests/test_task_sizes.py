@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rdfloom.functions.terms import RDF_TYPE
 from rdfloom.operators.layout import entity_predicate_index
+from rdfloom.plans.ontology import unstated
 from rdfloom.sources import store
 
 N = 400
@@ -30,3 +31,11 @@ def test_entity_predicate_index(spark, small_tasks):
     found = list(map(tuple, index.collect()))
     assert set(found) == want and len(found) == len(want)
     assert tasks(index) > 20
+
+
+def test_unstated_types(spark, small_tasks):
+    stated = spark.createDataFrame([(f"<e{i}>", "<C>") for i in range(N)] + [("<e0>", "<B>")], "term string, class string")
+    implied = stated.where("class = '<C>'").select("term", F.lit("<B>").alias("class"))
+    new = unstated(stated, implied.unionByName(implied))
+    assert sorted(map(tuple, new.collect())) == sorted((f"<e{i}>", "<B>") for i in range(1, N))
+    assert tasks(new) > 20
