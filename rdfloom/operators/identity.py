@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rdfloom.functions.terms import is_literal
 from rdfloom.operators.centrality import materialize
+from rdfloom.sources.store import tasks_for
 
 SAME_AS = "<http://www.w3.org/2002/07/owl#sameAs>"
 #: Links of a term from which it is joined by broadcast; no more than 10,000 terms ever are.
@@ -74,4 +75,5 @@ def merge_terms(triples: DataFrame, canonical: DataFrame) -> DataFrame:
     rows = rows.join(canonical.select(F.col("term").alias("s"), F.col("canonical").alias("s_new")), "s", "left")
     rows = rows.select(F.coalesce("s_new", "s").alias("s"), "p", "o")
     linked = rows.where(~literal).join(canonical.select(F.col("term").alias("o"), F.col("canonical").alias("o_new")), "o", "left")
-    return linked.select("s", "p", F.coalesce("o_new", "o").alias("o")).unionByName(rows.where(literal)).distinct()
+    merged = linked.select("s", "p", F.coalesce("o_new", "o").alias("o")).unionByName(rows.where(literal))
+    return merged.repartition(tasks_for(triples), "s", "p", "o").distinct()

@@ -13,9 +13,9 @@ LINK_TABLE = "same_as_lines"
 
 
 def linked_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct triples of the instance data and of the link dump together."""
+    """The triples of the instance data and of the link dump together; some can be in both."""
     dump = triples_of(parse_lines(table(spark, data_dir, LINK_TABLE)))
-    return instance_triples(spark, data_dir).unionByName(dump.select("s", "p", "o")).distinct()
+    return instance_triples(spark, data_dir).unionByName(dump.select("s", "p", "o"))
 
 
 def canonical_terms(spark: SparkSession, data_dir: str) -> DataFrame:

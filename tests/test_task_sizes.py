@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rdfloom.functions.terms import RDF_TYPE
+from rdfloom.operators.identity import SAME_AS, canonical_terms, merge_terms, same_as_links
 from rdfloom.operators.layout import entity_predicate_index
 from rdfloom.plans.ontology import unstated
 from rdfloom.sources import store
@@ -39,3 +40,11 @@ def test_unstated_types(spark, small_tasks):
     new = unstated(stated, implied.unionByName(implied))
     assert sorted(map(tuple, new.collect())) == sorted((f"<e{i}>", "<B>") for i in range(1, N))
     assert tasks(new) > 20
+
+
+def test_merged_terms(spark, small_tasks):
+    rows = [(f"<e{i}>", "<p>", o) for i in range(N) for o in ("<a>", "<b>")] + [("<a>", SAME_AS, "<b>")]
+    triples = spark.createDataFrame(rows, "s string, p string, o string")
+    merged = merge_terms(triples.unionByName(triples), canonical_terms(same_as_links(triples)))
+    assert sorted(map(tuple, merged.collect())) == sorted((f"<e{i}>", "<p>", "<a>") for i in range(N))
+    assert tasks(merged) > 20
