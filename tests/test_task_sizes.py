@@ -11,6 +11,7 @@ from rdfloom.operators.identity import SAME_AS, canonical_terms, merge_terms, sa
 from rdfloom.operators.layout import entity_predicate_index
 from rdfloom.plans.ontology import unstated
 from rdfloom.sources import store
+from rdfloom.streaming.ingest import delivery_triples
 
 N = 400
 
@@ -48,3 +49,10 @@ def test_merged_terms(spark, small_tasks):
     merged = merge_terms(triples.unionByName(triples), canonical_terms(same_as_links(triples)))
     assert sorted(map(tuple, merged.collect())) == sorted((f"<e{i}>", "<p>", "<a>") for i in range(N))
     assert tasks(merged) > 20
+
+
+def test_delivered_triples(spark, small_tasks):
+    lines = spark.createDataFrame([("f", i, f"<e{i // 2}> <p> <o> .") for i in range(2 * N)], "file string, line_no bigint, line string")
+    found = delivery_triples(lines.withColumn("ingested_at", F.lit("2024-01-01").cast("timestamp")))
+    assert sorted(r.s for r in found.collect()) == sorted(f"<e{i}>" for i in range(N))
+    assert tasks(found) > 20
