@@ -1,8 +1,10 @@
 """Counts over the triple set: class pairs, class sizes, degrees, predicates.
 
-Every statistic is a ``groupBy`` with map-side partial aggregation, so a hot
+Most statistics are a ``groupBy`` with map-side partial aggregation, so a hot
 key (the ``rdf:type Student`` scan, a hub institute) is pre-aggregated inside
-each task before the shuffle and never lands whole in one task.
+each task before the shuffle and never lands whole in one task.  Those that join
+links with classes deal both out in shares of a fixed size; there a hub takes a
+task's time, but not its memory.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rdfloom.functions.terms import RDF_TYPE, is_literal
 from rdfloom.operators.graph import entity_type_index, link_triples, links
+from rdfloom.sources.store import tasks_for
 
 # Relative standard deviation of the HyperLogLog++ sketches used by the
 # approximate statistics; the 5% error budget is about three of these.
@@ -29,15 +32,24 @@ def class_pair_cardinality(triples: DataFrame) -> DataFrame:
     return (
         _class_pair_rows(triples)
         .groupBy("s_class", "p", "o_class")
-        .agg(F.count(F.lit(1)).alias("n_links"), F.countDistinct("dst").alias("n_objects"))
+        .agg(F.sum("n").alias("n_links"), F.countDistinct("dst").alias("n_objects"))
     )
 
 
 def _class_pair_rows(triples: DataFrame) -> DataFrame:
-    pairs = entity_type_index(triples)
-    src_c = pairs.select(F.col("term").alias("src"), F.col("class").alias("s_class"))
-    dst_c = pairs.select(F.col("term").alias("dst"), F.col("class").alias("o_class"))
-    return links(triples).join(src_c, "src").join(dst_c, "dst").select("s_class", "p", "o_class", "dst")
+    """Links ``n`` per (subject class, predicate, object, object class).
+
+    Links are dealt out by subject, then by object, in shares of a fixed size.  The
+    links of an object are added up where they arrive, before its classes are looked
+    up, so a hub takes no more memory than other objects.
+    """
+    tasks = tasks_for(triples)
+    pairs = entity_type_index(triples).where(F.col("class").isNotNull())
+    src_c = pairs.select(F.col("term").alias("src"), F.col("class").alias("s_class")).repartition(tasks, "src")
+    dst_c = pairs.select(F.col("term").alias("dst"), F.col("class").alias("o_class")).repartition(tasks, "dst")
+    of_class = links(triples).repartition(tasks, "src").join(src_c, "src").select("s_class", "p", "dst")
+    reached = of_class.repartition(tasks, "dst").groupBy("s_class", "p", "dst").agg(F.count(F.lit(1)).alias("n"))
+    return reached.join(dst_c, "dst").select("s_class", "p", "o_class", "dst", "n")
 
 
 def approx_class_pair_cardinality(triples: DataFrame) -> DataFrame:
@@ -49,7 +61,7 @@ def approx_class_pair_cardinality(triples: DataFrame) -> DataFrame:
     keys = ["s_class", "p", "o_class"]
     rows = _class_pair_rows(triples)
     est = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_links"),
+        F.sum("n").alias("n_links"),
         F.approx_count_distinct("dst", APPROX_RSD).alias("n_est"),
     )
     small = est.where(F.col("n_est") <= EXACT_BELOW).select(*keys)

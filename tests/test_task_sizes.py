@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rdfloom.functions.terms import RDF_TYPE
 from rdfloom.operators.identity import SAME_AS, canonical_terms, merge_terms, same_as_links
 from rdfloom.operators.layout import entity_predicate_index
+from rdfloom.operators.stats import approx_class_pair_cardinality, class_pair_cardinality
 from rdfloom.plans.ontology import unstated
 from rdfloom.sources import store
 from rdfloom.streaming.ingest import delivery_triples
@@ -56,3 +57,24 @@ def test_delivered_triples(spark, small_tasks):
     found = delivery_triples(lines.withColumn("ingested_at", F.lit("2024-01-01").cast("timestamp")))
     assert sorted(r.s for r in found.collect()) == sorted(f"<e{i}>" for i in range(N))
     assert tasks(found) > 20
+
+
+@pytest.fixture
+def memberships(spark):
+    """Members of two classes that all link to one hub twice, and a hub of two classes."""
+    rows = [(f"<e{i}>", p, o) for i in range(N) for p, o in ((RDF_TYPE, "<C>" if i % 2 else "<B>"), ("<in>", "<hub>"), ("<at>", "<hub>"))]
+    return spark.createDataFrame(rows + [("<hub>", RDF_TYPE, "<H>"), ("<hub>", RDF_TYPE, "<B>")], "s string, p string, o string")
+
+
+def shuffles(df):
+    """How the rows of each shuffle that was asked for with a number of tasks are dealt out."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+
+
+def test_class_pairs(small_tasks, memberships):
+    want = sorted((c, p, h, N // 2, 1) for c in ("<B>", "<C>") for p in ("<at>", "<in>") for h in ("<B>", "<H>"))
+    for count in (class_pair_cardinality, approx_class_pair_cardinality):
+        found = count(memberships)
+        assert sorted(map(tuple, found.collect())) == want
+        assert shuffles(found)
\ No newline at end of file
