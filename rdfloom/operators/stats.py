@@ -77,12 +77,17 @@ def link_endpoints(triples: DataFrame) -> DataFrame:
     return lk.select(F.col("s").alias("term")).unionAll(lk.select(F.col("o").alias("term")))
 
 
+def _dealt_by_term(triples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Link endpoints and ``(term, class)`` pairs, dealt out by term in shares of a fixed size."""
+    tasks = tasks_for(triples)
+    return link_endpoints(triples).repartition(tasks, "term"), entity_type_index(triples).repartition(tasks, "term")
+
+
 def class_frequency(triples: DataFrame) -> DataFrame:
     """Per class: distinct entities of that class that touch at least one link."""
-    linked = link_endpoints(triples).distinct()
+    ends, types = _dealt_by_term(triples)
     return (
-        entity_type_index(triples)
-        .join(linked, "term", "left_semi")
+        types.join(ends.distinct(), "term", "left_semi")
         .groupBy("class")
         .agg(F.count(F.lit(1)).alias("n_entities"))
     )
