@@ -110,10 +110,10 @@ def class_load(triples: DataFrame) -> DataFrame:
     Degrees are reduced per entity before joining the classes, so the join
     sees one row per entity rather than one per link.
     """
-    degree = link_endpoints(triples).groupBy("term").agg(F.count(F.lit(1)).alias("deg"))
+    ends, types = _dealt_by_term(triples)
+    degree = ends.groupBy("term").agg(F.count(F.lit(1)).alias("deg"))
     return (
-        entity_type_index(triples)
-        .join(degree, "term")
+        types.join(degree, "term")
         .groupBy("class")
         .agg(F.sum("deg").cast("bigint").alias("load"))
         .where(F.col("load") > 0)

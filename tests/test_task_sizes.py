@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rdfloom.functions.terms import RDF_TYPE
 from rdfloom.operators.identity import SAME_AS, canonical_terms, merge_terms, same_as_links
 from rdfloom.operators.layout import entity_predicate_index
-from rdfloom.operators.stats import approx_class_pair_cardinality, class_frequency, class_pair_cardinality
+from rdfloom.operators.stats import approx_class_pair_cardinality, class_frequency, class_load, class_pair_cardinality
 from rdfloom.plans.ontology import unstated
 from rdfloom.sources import store
 from rdfloom.streaming.ingest import delivery_triples
@@ -83,4 +83,10 @@ def test_class_pairs(small_tasks, memberships):
 def test_class_frequency(small_tasks, memberships):
     found = class_frequency(memberships)
     assert sorted(map(tuple, found.collect())) == [("<B>", N // 2 + 1), ("<C>", N // 2), ("<H>", 1)]
-    assert shuffles(found)
\ No newline at end of file
+    assert shuffles(found)
+
+
+def test_class_load(small_tasks, memberships):
+    found = class_load(memberships)
+    assert sorted(map(tuple, found.collect())) == [("<B>", 3 * N), ("<C>", N), ("<H>", 2 * N)]
+    assert shuffles(found)
