@@ -10,6 +10,7 @@ from rdfloom.functions.terms import RDF_TYPE
 from rdfloom.operators.identity import SAME_AS, canonical_terms, merge_terms, same_as_links
 from rdfloom.operators.layout import entity_predicate_index
 from rdfloom.operators.stats import approx_class_pair_cardinality, class_frequency, class_load, class_pair_cardinality
+from rdfloom.plans.layout import prune_variable_predicates
 from rdfloom.plans.ontology import unstated
 from rdfloom.sources import store
 from rdfloom.streaming.ingest import delivery_triples
@@ -90,3 +91,23 @@ def test_class_load(small_tasks, memberships):
     found = class_load(memberships)
     assert sorted(map(tuple, found.collect())) == [("<B>", 3 * N), ("<C>", N), ("<H>", 2 * N)]
     assert shuffles(found)
+
+def test_pruning_leaves_the_index_where_it_is(spark, tmp_path):
+    d = str(tmp_path)
+    lines = [("f", i, f"<a> {p} {o} .", None, None) for i, (p, o) in enumerate([(RDF_TYPE, "<C>"), ("<p>", "<b>"), ("<q>", "<b>")])]
+    patterns = [("q", 0, "<a>", "?p", "?o", None), ("q", 1, "?s", "?p", "<b>", None), ("q", 2, "?s", "<p>", "?o", None)]
+    for name, rows, schema in (
+        ("nt_lines", lines, "file string, line_no bigint, line string, file_time timestamp, ingested_at timestamp"),
+        ("bgp_patterns", patterns, "query_id string, pattern_no int, s string, p string, o string, select_vars string"),
+        ("prefixes", [("x", "http://x/")], "prefix string, namespace string"),
+        ("manual_class_index", [("<C>", 0)], "class string, cluster int"),
+    ):
+        spark.createDataFrame(rows, schema).write.parquet(f"{d}/{name}.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pruned = prune_variable_predicates(spark, d)
+        assert {(r.pattern_no, r.p) for r in pruned.collect()} == {(0, RDF_TYPE), (0, "<p>"), (0, "<q>"), (1, None)}
+        assert "SortMergeJoin [term#" not in pruned._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
