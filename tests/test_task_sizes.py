@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rdfloom.functions.terms import RDF_TYPE
 from rdfloom.operators.identity import SAME_AS, canonical_terms, merge_terms, same_as_links
-from rdfloom.operators.layout import entity_predicate_index
+from rdfloom.operators.layout import entity_predicate_index, route_patterns
 from rdfloom.operators.stats import approx_class_pair_cardinality, class_frequency, class_load, class_pair_cardinality
 from rdfloom.plans.layout import prune_variable_predicates
 from rdfloom.plans.ontology import unstated
@@ -92,6 +92,21 @@ def test_class_load(small_tasks, memberships):
     assert sorted(map(tuple, found.collect())) == [("<B>", 3 * N), ("<C>", N), ("<H>", 2 * N)]
     assert shuffles(found)
 
+
+def test_routing_leaves_triples_where_they_are(spark, memberships):
+    patterns = spark.createDataFrame([("q", 0, "<e1>", "<in>", "?x")], "query_id string, pattern_no int, s string, p string, o string")
+    index = spark.createDataFrame([("<C>", 1), ("<B>", 0)], "class string, cluster int")
+    sizes = spark.createDataFrame([(0, 9), (1, 9)], "cluster int, n_triples bigint")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        routed = route_patterns(patterns, memberships, index, sizes)
+        assert [(r.cluster, r.p) for r in routed.collect()] == [(1, "<in>")]
+        assert "BroadcastHashJoin [s#" in routed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_pruning_leaves_the_index_where_it_is(spark, tmp_path):
     d = str(tmp_path)
     lines = [("f", i, f"<a> {p} {o} .", None, None) for i, (p, o) in enumerate([(RDF_TYPE, "<C>"), ("<p>", "<b>"), ("<q>", "<b>")])]
